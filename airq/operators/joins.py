@@ -1,0 +1,23 @@
+"""Joins of a large table with a dimension whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airq.config import MAX_BROADCAST_ROWS
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows; reads no more than max_rows + 1 of them."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` with ``dim``, shipping ``dim`` whole to every task only when its row count
+    is within ``max_rows``; otherwise both sides are shuffled on the key (and adaptive execution
+    may still pick a broadcast from the measured size)."""
+    if fits_broadcast(dim, max_rows):
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
