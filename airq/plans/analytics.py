@@ -7,13 +7,12 @@ chain: the cap predicate reaches the Parquet scan and only the needed columns ar
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.operators import daily, quality, reports
-from airq.sources.tables import Tables
+from airq.sources import views
+from airq.sources.tables import Tables, table_path
 
 
 def _aqi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +152,11 @@ def approx_stations_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per city, pollutant and month."""
     t = Tables(spark, data_dir)
     return quality.approx_stations_reporting(t.measurements, t.locations)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the six analytics views over the tables of ``data_dir`` and report their sizes."""
+    paths = {n: table_path(data_dir, n) for n in ("measurements", "locations", "pollutant_thresholds")}
+    base = views.register_base_tables(spark, paths, prefix="airq_base_")
+    views.publish_views(spark, base["measurements"], base["locations"], base["pollutant_thresholds"])
+    return views.view_row_counts(spark)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.operators import catalog, readings, responses
+from airq.operators.ingest import daily_readings
 from airq.sources import star
 from airq.sources.tables import Tables
 from airq.sources.workspace import new_run_dir
@@ -104,19 +105,21 @@ def response_retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors of each station's final sensor list."""
-    return responses.sensor_inventory(Tables(spark, data_dir).api_responses).drop("pos")
+    outcomes, elements = responses.parsed_responses(Tables(spark, data_dir).api_responses)
+    return responses.sensor_inventory(elements, outcomes).drop("pos")
 
 
 def sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily values of every usable final daily-values response."""
-    return responses.sensor_days(Tables(spark, data_dir).api_responses)
+    outcomes, elements = responses.parsed_responses(Tables(spark, data_dir).api_responses)
+    return responses.sensor_days(elements, outcomes)
 
 
 def ingest_window(spark: SparkSession, data_dir: str, as_of: date = date(2026, 6, 30), days: int = 180,
                   country: str = "IN") -> DataFrame:
     """Sensor days of one country's stations inside a trailing window."""
     t = Tables(spark, data_dir)
-    sd = responses.sensor_days(t.api_responses)
+    sd = responses.sensor_days(*reversed(responses.parsed_responses(t.api_responses)))
     return responses.ingest_window(sd, catalog.catalog_current(t.station_catalog), as_of, days, country)
 
 
@@ -125,25 +128,11 @@ def pilot_pull(spark: SparkSession, data_dir: str, text: str = "delhi", stations
     t = Tables(spark, data_dir)
     found = catalog.search_stations(catalog.catalog_current(t.station_catalog), text)
     first = found.orderBy("list_position").limit(stations).select("station_id", F.col("name").alias("location_name"))
-    days = responses.labeled_days(t.api_responses)
-    rows = responses.station_readings(days, first, core_only=False)
+    outcomes, elements = responses.parsed_responses(t.api_responses)
+    rows = responses.station_readings(responses.labeled_days(elements, outcomes), first, core_only=False)
     return rows.select("location_id", "location_name", "parameter", "date", "value", "unit")
 
 
-READING_COLUMNS = ["location_id", "location_name", "city", "parameter", "date", "value", "unit"]
-
-
-def daily_readings(catalog_df: DataFrame, responses_df: DataFrame, done: DataFrame | None = None) -> DataFrame:
-    """Flat daily readings of the core pollutants at target-city stations, skipping stations
-    listed in ``done``."""
-    targets = catalog.target_stations(catalog.catalog_current(catalog_df))
-    if done is not None:
-        targets = targets.join(done.select(F.col("location_id").alias("station_id")), "station_id", "left_anti")
-    stations = targets.select("station_id", F.col("name").alias("location_name"), "city")
-    days = responses.labeled_days(responses_df)
-    return responses.station_readings(days, stations, core_only=True).select(*READING_COLUMNS)
-
-
 def run_daily_ingest(spark: SparkSession, catalog_df: DataFrame, responses_df: DataFrame, out_dir: str) -> DataFrame:
     """Append readings of stations that have none yet to ``out_dir``/readings, and replace the
     reports of skipped requests and malformed bodies. Rerunning after a stop resumes: stations
@@ -151,7 +140,8 @@ def run_daily_ingest(spark: SparkSession, catalog_df: DataFrame, responses_df: D
     target = os.path.join(out_dir, "readings")
     exists = os.path.exists(target) if "://" not in target else True
     done = spark.read.parquet(target) if exists else None
-    daily_readings(catalog_df, responses_df, done).write.mode("append").parquet(target)
+    outcomes, elements = responses.parsed_responses(responses_df)
+    daily_readings(catalog_df, outcomes, elements, done).write.mode("append").parquet(target)
     responses.skipped_requests(responses_df).write.mode("overwrite").parquet(os.path.join(out_dir, "skipped_requests"))
     responses.malformed_responses(responses_df).write.mode("overwrite").parquet(os.path.join(out_dir, "malformed"))
     return spark.read.parquet(target)

@@ -46,6 +46,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, name)
 
 
+def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) from which a file stream picks up a table's files: a table
+    kept as one ``<name>.parquet`` file is streamed from its folder with a name filter."""
+    path = table_path(data_dir, name)
+    if path.endswith(".parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
