@@ -1,0 +1,6 @@
+-- uses: sanity_cap
+-- Exact reading counts and exact distinct stations per city, pollutant and month (DuckDB).
+SELECT l.city, k.parameter, strftime(k.date, '%Y-%m') AS month, CAST(COUNT(*) AS BIGINT) AS readings,
+       CAST(COUNT(DISTINCT k.location_id) AS DOUBLE) AS stations_estimate
+FROM sanity_cap k JOIN locations l ON k.location_id = l.location_id
+GROUP BY ALL
