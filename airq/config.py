@@ -63,5 +63,7 @@ MAX_CITY_CHARS = 100
 MAX_CODE_CHARS = 20
 READING_TYPE = "decimal(10,3)"
 
-# Largest dimension that a join may ship whole to every task; beyond it Spark shuffles both sides.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest dimension, in rows, that a join ships whole to every executor. Dimensions are projected
+# to their key and one or two short columns first, so this bounds a broadcast to tens of MB;
+# beyond it both sides are shuffled on the key (and adaptive execution decides from measured sizes).
+MAX_BROADCAST_ROWS = 250_000

@@ -1,4 +1,11 @@
-"""Joins of a large table with a dimension whose size is checked before it is broadcast."""
+"""Joins of a large table with a dimension whose size is checked before it is broadcast, and
+spreading of inputs that arrive in fewer partitions than the cluster has cores.
+
+``join_dimension`` is for dimension tables, whose row count is cheap to check. A side that is
+itself derived by aggregating a large input is joined plainly instead: counting it first would
+compute it twice, while adaptive execution switches such a join to a broadcast once the
+aggregated side has been materialized and measured below its threshold.
+"""
 
 from __future__ import annotations
 
@@ -21,3 +28,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     if fits_broadcast(dim, max_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` unchanged when it already has at least ``min_partitions`` partitions (by default
+    the session's default parallelism); otherwise redistributed round-robin to that many, so
+    that expensive per-row work such as JSON parsing is not left to one task when the input is
+    a single unsplittable file. Large inputs with many files are never shuffled here."""
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -67,19 +67,28 @@ def unit_mismatch(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
 def peer_outliers(measurements: DataFrame, locations: DataFrame, factor: float = 10.0,
                   min_stations: int = 3, pollutants=POLLUTANTS) -> DataFrame:
     """Readings at least ``factor`` times the median of all readings of the same city, pollutant
-    and day, where at least ``min_stations`` stations reported and the median is positive."""
+    and day, where at least ``min_stations`` stations reported and the median is positive.
+
+    One shuffle on (city, pollutant, day) brings each group together; the median and the station
+    count are window aggregates over it, so every reading is compared in place without joining
+    group statistics back. A group holds one city's readings of one pollutant on one day.
+    """
     readings = measurements.filter(F.col("parameter").isin(*pollutants) & F.col("value").isNotNull())
     stations = locations.select("location_id", "location_name", "city")
     joined = join_dimension(readings, stations, "location_id").select(
         "location_id", "location_name", "city", "parameter", "date", "value"
     )
-    groups = joined.groupBy("city", "parameter", "date").agg(
-        F.median(F.col("value").cast("double")).alias("city_median"),
-        F.count_distinct("location_id").alias("stations"),
-    ).filter((F.col("stations") >= min_stations) & (F.col("city_median") > 0)).drop("stations")
-    flagged = join_dimension(joined, groups, ["city", "parameter", "date"])
+    group = Window.partitionBy("city", "parameter", "date")
     value = F.col("value").cast("double")
-    return flagged.filter(value >= F.lit(float(factor)) * F.col("city_median")).select(
+    scored = joined.select(
+        "*",
+        F.median(value).over(group).alias("city_median"),
+        F.size(F.collect_set("location_id").over(group)).alias("stations"),
+    )
+    keep = (F.col("stations") >= min_stations) & (F.col("city_median") > 0) & (
+        value >= F.lit(float(factor)) * F.col("city_median")
+    )
+    return scored.filter(keep).select(
         "location_id",
         "location_name",
         "city",

@@ -135,15 +135,19 @@ def pilot_pull(spark: SparkSession, data_dir: str, text: str = "delhi", stations
 
 def run_daily_ingest(spark: SparkSession, catalog_df: DataFrame, responses_df: DataFrame, out_dir: str) -> DataFrame:
     """Append readings of stations that have none yet to ``out_dir``/readings, and replace the
-    reports of skipped requests and malformed bodies. Rerunning after a stop resumes: stations
-    already written are skipped, and a failed run commits nothing."""
+    reports of skipped requests and malformed bodies. Bodies are parsed once into narrow logs
+    (``out_dir``/logs) that the three outputs read. Rerunning after a stop resumes: stations
+    already written are skipped, and a failed run commits no readings."""
+    logs = os.path.join(out_dir, "logs")
+    responses.write_response_logs(responses_df, logs, 0)
+    landed, elements = responses.read_response_logs(spark, logs)
+    outcomes = responses.request_outcomes(landed)
     target = os.path.join(out_dir, "readings")
     exists = os.path.exists(target) if "://" not in target else True
     done = spark.read.parquet(target) if exists else None
-    outcomes, elements = responses.parsed_responses(responses_df)
     daily_readings(catalog_df, outcomes, elements, done).write.mode("append").parquet(target)
-    responses.skipped_requests(responses_df).write.mode("overwrite").parquet(os.path.join(out_dir, "skipped_requests"))
-    responses.malformed_responses(responses_df).write.mode("overwrite").parquet(os.path.join(out_dir, "malformed"))
+    responses.skipped_from_outcomes(outcomes).write.mode("overwrite").parquet(os.path.join(out_dir, "skipped_requests"))
+    responses.malformed_from_landed(landed).write.mode("overwrite").parquet(os.path.join(out_dir, "malformed"))
     return spark.read.parquet(target)
 
 

@@ -14,8 +14,6 @@ attempt that a later-fetched attempt supersedes drop out of the result.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airq.operators import responses
@@ -40,16 +38,7 @@ def start_response_logging(spark: SparkSession, source: str, log_dir: str, check
     """Start the stream that appends the landed-response and element logs; returns the query."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            responses.landed_responses(batch).write.mode("overwrite").parquet(
-                os.path.join(log_dir, "landed", f"batch={batch_id}")
-            )
-            responses.response_elements(batch).write.mode("overwrite").parquet(
-                os.path.join(log_dir, "elements", f"batch={batch_id}")
-            )
-        finally:
-            batch.unpersist()
+        responses.write_response_logs(batch, log_dir, batch_id)
 
     writer = read_response_stream(spark, source, max_files_per_trigger, name_filter).writeStream.foreachBatch(record)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -59,19 +48,5 @@ def start_response_logging(spark: SparkSession, source: str, log_dir: str, check
 
 def logged_readings(spark: SparkSession, catalog_df: DataFrame, log_dir: str) -> DataFrame:
     """Daily readings resolved from the logs written so far."""
-    landed = spark.read.schema(_log_schema("landed")).parquet(os.path.join(log_dir, "landed"))
-    elements = spark.read.schema(_log_schema("elements")).parquet(os.path.join(log_dir, "elements"))
-    outcomes = responses.request_outcomes(landed.drop("batch"))
-    return daily_readings(catalog_df, outcomes, elements.drop("batch"))
-
-
-def _log_schema(kind: str) -> str:
-    if kind == "landed":
-        return (
-            "endpoint string, location_id bigint, sensor_id bigint, date_from date, date_to date, page int, "
-            "response_id bigint, attempt int, status int, fetched_at timestamp, valid_body boolean, batch bigint"
-        )
-    return (
-        "response_id bigint, pos int, listed_sensor_id bigint, parameter string, unit string, "
-        "local_date date, value double, batch bigint"
-    )
+    landed, elements = responses.read_response_logs(spark, log_dir)
+    return daily_readings(catalog_df, responses.request_outcomes(landed), elements)
