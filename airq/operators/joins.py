@@ -31,12 +31,13 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` unchanged when it already has at least ``min_partitions`` partitions (by default
-    the session's default parallelism); otherwise redistributed round-robin to that many, so
-    that expensive per-row work such as JSON parsing is not left to one task when the input is
-    a single unsplittable file. Large inputs with many files are never shuffled here."""
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    """``df`` redistributed round-robin over the session's cores when it arrives in very few
+    partitions (fewer than a quarter of the cores, or than ``min_partitions``), so expensive
+    per-row work such as JSON parsing is not left to the one task that reads a single
+    unsplittable file. Inputs already split across many files and row groups are returned
+    unchanged and never shuffled here."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    threshold = min_partitions or max(2, cores // 4)
+    if df.rdd.getNumPartitions() >= threshold:
         return df
-    return df.repartition(target)
+    return df.repartition(cores)
