@@ -66,10 +66,12 @@ def city_daily_avg(measurements: DataFrame, locations: DataFrame,
     """Mean of the plausible readings and number of reporting stations per city, pollutant and day.
 
     Every kept reading counts in the mean (repeats and co-located sensors too); the mean is
-    rounded half away from zero to 2 places. City text is compared exactly.
+    rounded half away from zero to 2 places. City text is compared exactly. ``locations`` holds
+    one row per location_id, so after the per-station step each station meets its city once and
+    the reporting stations are a row count.
     """
     per_station = station_day_totals(sanity_cap(measurements, caps))
-    station_city = locations.select("location_id", "city").distinct()
+    station_city = locations.select("location_id", "city")
     joined = join_dimension(per_station, station_city, "location_id")
     daily = joined.groupBy("city", "parameter", "date").agg(
         F.sum("value_milli").alias("value_milli"),

@@ -193,7 +193,7 @@ def city_spelling_variants(locations: DataFrame) -> DataFrame:
 
 def _kept_with_city(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     kept = sanity_cap(measurements)
-    return join_dimension(kept, locations.select("location_id", "city").distinct(), "location_id")
+    return join_dimension(kept, locations.select("location_id", "city"), "location_id")
 
 
 def approx_value_percentiles(measurements: DataFrame, locations: DataFrame,
@@ -215,7 +215,7 @@ def approx_stations_reporting(measurements: DataFrame, locations: DataFrame, rsd
     per_station = sanity_cap(measurements).groupBy(
         "location_id", "parameter", month_label(F.col("date")).alias("month")
     ).agg(F.count(F.lit(1)).alias("readings"))
-    joined = join_dimension(per_station, locations.select("location_id", "city").distinct(), "location_id")
+    joined = join_dimension(per_station, locations.select("location_id", "city"), "location_id")
     return joined.groupBy("city", "parameter", "month").agg(
         F.sum("readings").alias("readings"),
         F.approx_count_distinct("location_id", rsd).cast("double").alias("stations_estimate"),

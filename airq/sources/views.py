@@ -57,7 +57,7 @@ def view_sql(measurements: str, locations: str, thresholds: str,
               FROM {measurements}
               WHERE value IS NOT NULL AND ({cap_terms})
               GROUP BY location_id, parameter, date
-            ), stations AS (SELECT DISTINCT location_id, city FROM {locations})
+            ), stations AS (SELECT location_id, city FROM {locations})
             SELECT s.city, p.parameter, p.date,
                    {_round("SUM(p.value_milli)", "SUM(p.readings) * 10", 2)} AS avg_value,
                    COUNT(*) AS stations_reporting

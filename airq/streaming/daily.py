@@ -36,7 +36,7 @@ def read_measurement_stream(spark: SparkSession, source: str, max_files_per_trig
 def daily_state(readings: DataFrame, locations: DataFrame, caps: dict[str, Decimal] | None = None) -> DataFrame:
     """Streaming aggregate per city, pollutant and day: value sum, reading count, station set."""
     kept = sanity_cap(readings, caps).select("location_id", "parameter", "date", "value")
-    stations = locations.select("location_id", "city").distinct()
+    stations = locations.select("location_id", "city")
     joined = join_dimension(kept, stations, "location_id")
     return joined.groupBy("city", "parameter", "date").agg(
         F.sum(unscaled(F.col("value"), 3)).alias("value_milli"),
