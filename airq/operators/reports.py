@@ -134,20 +134,19 @@ def latest_conditions(aqi: DataFrame) -> DataFrame:
 
 
 def month_over_month_change(monthly: DataFrame) -> DataFrame:
-    """Monthly rows with the previous calendar month's mean and the change from it."""
-    prev = monthly.select(
-        "city",
-        "parameter",
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM").alias("month"),
-        F.col("monthly_avg").alias("prev_month_avg"),
+    """Monthly rows with the previous calendar month's mean and the change from it. The
+    previous row of a series counts only when it is the calendar month just before."""
+    month_start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+    order = Window.partitionBy("city", "parameter").orderBy("month")
+    prev_month = F.lag("month").over(order)
+    prev_avg = F.lag("monthly_avg").over(order)
+    expected = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
+    with_prev = monthly.select(
+        "city", "parameter", "month", "monthly_avg",
+        F.when(prev_month == expected, prev_avg).alias("prev_month_avg"),
     )
-    return monthly.join(prev, ["city", "parameter", "month"], "left").select(
-        "city",
-        "parameter",
-        "month",
-        "monthly_avg",
-        "prev_month_avg",
-        (F.col("monthly_avg") - F.col("prev_month_avg")).cast("decimal(13,2)").alias("change"),
+    return with_prev.withColumn(
+        "change", (F.col("monthly_avg") - F.col("prev_month_avg")).cast("decimal(13,2)")
     )
 
 
@@ -214,21 +213,29 @@ def worst_days(aqi: DataFrame, k: int = 10) -> DataFrame:
 
 
 def breach_streaks(aqi: DataFrame) -> DataFrame:
-    """Longest run of consecutive breach days per series (earliest on ties) and its breach days."""
-    breached = aqi.filter(F.col("breaches_who_limit") == 1).select("city", "parameter", "date")
-    # Consecutive dates minus their rank within the series share one anchor date per run.
-    seq = F.row_number().over(Window.partitionBy("city", "parameter").orderBy("date"))
+    """Longest run of consecutive breach days per series (earliest on ties) and its breach days.
+
+    Rows are numbered by date within (series, flag); on consecutive breach days the date minus
+    that number is constant, so it names the run. Every series keeps its rows, so one pass gives
+    series without any breach too.
+    """
+    flag = F.col("breaches_who_limit")
+    seq = F.row_number().over(Window.partitionBy("city", "parameter", "breaches_who_limit").orderBy("date"))
     runs = (
-        breached.withColumn("anchor", F.date_sub(F.col("date"), seq))
+        aqi.select("city", "parameter", "date", "breaches_who_limit")
+        .withColumn("anchor", F.when(flag == 1, F.date_sub(F.col("date"), seq)))
         .groupBy("city", "parameter", "anchor")
         .agg(F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("days"))
     )
+    is_run = F.col("anchor").isNotNull()
     longest = runs.groupBy("city", "parameter").agg(
-        F.max_by(F.struct("days", "start", "end"), F.struct(F.col("days"), F.datediff(F.lit("9999-12-31"), F.col("start")))).alias("s"),
-        F.sum("days").alias("breach_days"),
+        F.max_by(
+            F.when(is_run, F.struct("days", "start", "end")),
+            F.when(is_run, F.struct(F.col("days"), F.datediff(F.lit("9999-12-31"), F.col("start")))),
+        ).alias("s"),
+        F.sum(F.when(is_run, F.col("days"))).alias("breach_days"),
     )
-    series = aqi.select("city", "parameter").distinct()
-    return series.join(longest, ["city", "parameter"], "left").select(
+    return longest.select(
         "city",
         "parameter",
         F.coalesce(F.col("s.days"), F.lit(0)).cast("int").alias("longest_streak"),

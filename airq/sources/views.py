@@ -115,12 +115,19 @@ def publish_views(spark: SparkSession, measurements: str, locations: str, thresh
 
 
 def view_row_counts(spark: SparkSession, views=VIEW_NAMES) -> DataFrame:
-    """Rows each view returns, as (view_name, row_count)."""
-    parts = [
-        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
-        for v in views
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows each view returns, as (view_name, row_count). The daily view every other view reads
+    is cached for the count, so the readings are scanned and aggregated once instead of once
+    per view; it is uncached afterwards, so later queries read the base tables again."""
+    spark.catalog.cacheTable("city_daily_avg")
+    try:
+        parts = [
+            spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+            for v in views
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        counts = [(r.view_name, r.row_count) for r in out.collect()]
+    finally:
+        spark.catalog.uncacheTable("city_daily_avg")
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
