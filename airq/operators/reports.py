@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.config import POLLUTANTS, WEEKDAYS
-from airq.functions.decimals import mean_of, rounded_percent
+from airq.functions.decimals import mean_of, rounded_mean, rounded_percent
 from airq.functions.severity import day_type, month_label, weekday_name, weekday_position
 from airq.functions.text import equals_ignore_case
 from airq.operators.joins import join_dimension
@@ -288,3 +288,45 @@ def pollutant_correlation(aqi: DataFrame, pollutants=POLLUTANTS) -> DataFrame:
         for i, (a, b) in enumerate(pairs)
     ]))
     return stats.select("city", rows.alias("p")).select("city", "p.*").filter(F.col("n_days") > 0)
+
+
+def rolling_week_average(aqi: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-calendar-day mean of each series' daily averages, for every observed
+    day: the exact mean of the rows dated within the window ending that day, rounded half away
+    from zero to 2 places, with the number of rows it covers."""
+    day = F.datediff(F.col("date"), F.lit("1970-01-01"))
+    window = Window.partitionBy("city", "parameter").orderBy(day).rangeBetween(-(days - 1), 0)
+    hundredths = F.col("avg_value") * F.lit(100)
+    return aqi.select(
+        "city",
+        "parameter",
+        "date",
+        "avg_value",
+        rounded_mean(F.sum(hundredths.cast("long")).over(window), F.count("avg_value").over(window), 2, 2)
+        .alias("rolling_avg"),
+        F.count("avg_value").over(window).alias("days_in_window"),
+    )
+
+
+# Indian meteorological seasons by calendar month.
+SEASONS: dict[str, tuple[int, ...]] = {
+    "Winter": (1, 2),
+    "Pre-monsoon": (3, 4, 5),
+    "Monsoon": (6, 7, 8, 9),
+    "Post-monsoon": (10, 11, 12),
+}
+
+
+def season_profile(aqi: DataFrame, seasons: dict[str, tuple[int, ...]] | None = None) -> DataFrame:
+    """Mean daily average, observed days and WHO breach share per city, pollutant and season."""
+    seasons = SEASONS if seasons is None else seasons
+    month = F.month("date")
+    season = None
+    for name, months in seasons.items():
+        cond = month.isin(*months)
+        season = F.when(cond, F.lit(name)) if season is None else season.when(cond, F.lit(name))
+    return aqi.groupBy("city", "parameter", season.alias("season")).agg(
+        F.count(F.lit(1)).alias("days"),
+        mean_of(F.col("avg_value"), 2, 2).alias("mean_value"),
+        F.sum("breaches_who_limit").cast("long").alias("days_breached_who"),
+    ).withColumn("pct_days_breached", rounded_percent(F.col("days_breached_who"), F.col("days")))

@@ -142,6 +142,16 @@ def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pollutant_correlation(_aqi(spark, data_dir))
 
 
+def rolling_week_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7-day mean of each city and pollutant's daily average, the dashboard trend line."""
+    return reports.rolling_week_average(_aqi(spark, data_dir))
+
+
+def season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean level and breach share per city, pollutant and meteorological season."""
+    return reports.season_profile(_aqi(spark, data_dir))
+
+
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of plausible readings per city and pollutant."""
     t = Tables(spark, data_dir)

@@ -10,6 +10,7 @@ import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airq.operators import catalog, readings, responses
@@ -19,6 +20,11 @@ from airq.sources.tables import Tables
 from airq.sources.workspace import new_run_dir
 
 
+READINGS_SCHEMA = (
+    "location_id bigint, location_name string, city string, parameter string, date date, value double, unit string"
+)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_current(Tables(spark, data_dir).station_catalog)
 
@@ -143,14 +149,21 @@ def run_daily_ingest(spark: SparkSession, catalog_df: DataFrame, responses_df: D
     landed, elements = responses.read_response_logs(spark, logs)
     outcomes = responses.request_outcomes(landed)
     target = os.path.join(out_dir, "readings")
-    exists = os.path.exists(target) if "://" not in target else True
-    done = spark.read.parquet(target) if exists else None
+    done = _existing(spark, target)
     daily_readings(catalog_df, outcomes, elements, done).write.mode("append").parquet(target)
     responses.skipped_from_outcomes(outcomes).write.mode("overwrite").parquet(os.path.join(out_dir, "skipped_requests"))
     responses.malformed_from_landed(landed).write.mode("overwrite").parquet(os.path.join(out_dir, "malformed"))
     return spark.read.parquet(target)
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.schema(READINGS_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def daily_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed responses into a fresh readings folder and return its rows."""
     t = Tables(spark, data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airq.config import LIMIT_UNIT, SAFETY_LIMITS
 from airq.operators import readings
+from airq.sources.workspace import checkpoint_root
 
 STAR_DDL: dict[str, str] = {
     "locations": "location_id BIGINT, location_name VARCHAR(255), city VARCHAR(100)",
@@ -83,6 +84,7 @@ def star_load(spark: SparkSession, raw: DataFrame, namespace: str, root: str) ->
     checked first and the later writes read one fixed outcome.
     """
     ensure_star_tables(spark, namespace, root)
+    checkpoint_root(spark)
     checked = readings.broken_rules(raw).checkpoint()
     clean = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
     bad = checked.filter(F.size("broken_rules") > 0)

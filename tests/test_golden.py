@@ -134,3 +134,13 @@ def test_results_ignore_partitioning(tables):
     a = rows(daily.city_daily_aqi(m.repartition(7), loc, t), "city", "parameter", "date", "avg_value")
     b = rows(daily.city_daily_aqi(m.coalesce(1), loc, t), "city", "parameter", "date", "avg_value")
     assert a == b
+
+
+def test_rolling_week_and_seasons(aqi):
+    rolled = {(r.city, r.parameter, r.date): (r.rolling_avg, r.days_in_window)
+              for r in reports.rolling_week_average(aqi).collect()}
+    assert rolled[("Delhi", "pm25", date(2026, 5, 2))] == (D("135.00"), 3)
+    assert rolled[("Delhi", "pm25", date(2026, 4, 30))] == (D("30.01"), 1)
+    seasons = {(r.city, r.parameter, r.season): (r.days, r.mean_value, r.pct_days_breached)
+               for r in reports.season_profile(aqi).collect()}
+    assert seasons[("Delhi", "pm25", "Pre-monsoon")] == (3, D("135.00"), D("66.7"))
