@@ -35,8 +35,14 @@ def capped_out_readings(measurements: DataFrame, caps: dict[str, Decimal] | None
 
 def duplicate_reading_keys(measurements: DataFrame) -> DataFrame:
     """Station, pollutant and day keys with more than one reading; how many rows are exact
-    repeats of another (NULL equal to NULL) and how many distinct non-NULL values there are."""
-    pairs = measurements.groupBy("location_id", "parameter", "date", "value", "unit").agg(
+    repeats of another (NULL equal to NULL) and how many distinct non-NULL values there are.
+
+    Rows are hashed once on (station, pollutant, day); both aggregation levels then run inside
+    those partitions, so the readings cross the network once. The day in the key spreads even a
+    station holding a large share of all rows over many partitions.
+    """
+    keyed = measurements.repartition("location_id", "parameter", "date")
+    pairs = keyed.groupBy("location_id", "parameter", "date", "value", "unit").agg(
         F.count(F.lit(1)).alias("copies")
     )
     keys = pairs.groupBy("location_id", "parameter", "date").agg(

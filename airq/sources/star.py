@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from airq.config import LIMIT_UNIT, SAFETY_LIMITS
 from airq.operators import readings
-from airq.sources.workspace import checkpoint_root
 
 STAR_DDL: dict[str, str] = {
     "locations": "location_id BIGINT, location_name VARCHAR(255), city VARCHAR(100)",
@@ -80,12 +79,13 @@ def star_load(spark: SparkSession, raw: DataFrame, namespace: str, root: str) ->
     """Validate every readings line, quarantine those breaking a constraint, then write the
     station dimension and the reading fact from the clean lines; return row counts.
 
-    The validation result is checkpointed before any table is written, so all lines are
-    checked first and the later writes read one fixed outcome.
+    The first job evaluates the rules on every line and writes the quarantine, before any star
+    table is touched. The rules are pure functions of a line, so the later jobs that write the
+    dimension and then the fact re-evaluate them on a re-scan and split the lines exactly the
+    same way; no copy of the input is written in between.
     """
     ensure_star_tables(spark, namespace, root)
-    checkpoint_root(spark)
-    checked = readings.broken_rules(raw).checkpoint()
+    checked = readings.broken_rules(raw)
     clean = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
     bad = checked.filter(F.size("broken_rules") > 0)
     quarantine = bad.select("line_no", *readings.CONTENT_COLUMNS, "broken_rules")
