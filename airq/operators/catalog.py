@@ -106,6 +106,13 @@ def catalog_sensor_census(current: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(text):
+    """An ISO-8601 text as a timestamp, read as UTC when it carries no zone (so the session's
+    time zone never shifts it); NULL when unreadable."""
+    zoned = text.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
 def stale_stations(current: DataFrame, as_of: datetime, max_age_days: int = 3) -> DataFrame:
     """Stations whose last update is missing, unreadable or older than as_of minus max_age_days."""
     if as_of.tzinfo is None:
@@ -114,7 +121,7 @@ def stale_stations(current: DataFrame, as_of: datetime, max_age_days: int = 3) -
     def instant(t: datetime):
         return F.lit(t.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
 
-    stamped = current.withColumn("last_updated", F.col("datetime_last.utc").try_cast("timestamp"))
+    stamped = current.withColumn("last_updated", utc_instant(F.col("datetime_last.utc")))
     cutoff = instant(as_of - timedelta(days=max_age_days))
     stale = F.col("last_updated").isNull() | (F.col("last_updated") < cutoff)
     silent_micros = F.unix_micros(instant(as_of)) - F.unix_micros(F.col("last_updated"))

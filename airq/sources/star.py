@@ -91,7 +91,9 @@ def star_load(spark: SparkSession, raw: DataFrame, namespace: str, root: str) ->
     quarantine = bad.select("line_no", *readings.CONTENT_COLUMNS, "broken_rules")
     quarantine.write.insertInto(f"{namespace}.quarantine", overwrite=True)
     readings.build_locations(clean).write.insertInto(f"{namespace}.locations", overwrite=True)
-    fact = readings.coerce_measurements(clean).drop("line_no")
+    # Sorting each output file by pollutant and day gives tight row-group statistics, so scans
+    # filtered on either skip most of the file; it is a local sort, with no shuffle.
+    fact = readings.coerce_measurements(clean).drop("line_no").sortWithinPartitions("parameter", "date")
     fact.write.insertInto(f"{namespace}.measurements", overwrite=True)
     return star_counts(spark, namespace)
 
