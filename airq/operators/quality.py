@@ -85,11 +85,15 @@ def peer_outliers(measurements: DataFrame, locations: DataFrame, factor: float =
         "location_id", "location_name", "city", "parameter", "date", "value"
     )
     group = Window.partitionBy("city", "parameter", "date")
+    by_station = group.orderBy("location_id")
     value = F.col("value").cast("double")
-    scored = joined.select(
+    # The distinct station count is the largest dense rank of location_id in the group, a
+    # scalar per row; the median is computed once per group over the unbounded frame.
+    ranked = joined.select("*", F.dense_rank().over(by_station).alias("station_rank"))
+    scored = ranked.select(
         "*",
         F.median(value).over(group).alias("city_median"),
-        F.size(F.collect_set("location_id").over(group)).alias("stations"),
+        F.max("station_rank").over(group).alias("stations"),
     )
     keep = (F.col("stations") >= min_stations) & (F.col("city_median") > 0) & (
         value >= F.lit(float(factor)) * F.col("city_median")
