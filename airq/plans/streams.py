@@ -25,7 +25,7 @@ def streaming_city_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
         name_filter=name_filter,
     )
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "city_daily_avg"))
+    return daily.read_city_daily_avg(spark, os.path.join(out, "city_daily_avg"))
 
 
 def streaming_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def streaming_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(out, "checkpoint"), os.path.join(out, "breach_alerts"), name_filter=name_filter,
     )
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "breach_alerts"))
+    return daily.read_breach_alerts(spark, os.path.join(out, "breach_alerts"))
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

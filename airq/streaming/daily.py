@@ -1,30 +1,53 @@
 """City daily averages and WHO-limit breach alerts kept current over a stream of readings.
 
 Readings arrive as files in any order and any number of batches, including late backfill dated
-long before earlier rows, so no watermark can close a day. The stream therefore keeps, per city,
-pollutant and day, the running sum of plausible values (in thousandths), their count and the set
-of reporting stations in its checkpointed state store. Each trigger publishes the full daily
-table derived from that state, replacing the previous one, so no partial or superseded value
-survives and a restart resumes from the checkpoint without losing or double-counting rows.
-The state holds one row per city, pollutant and day, independent of the number of readings.
+long before earlier rows, so no watermark can ever close a day. Each micro-batch therefore:
+
+1. sums its plausible readings per station, pollutant and day (thousandths and counts) and writes
+   those partial sums, partitioned by month, to its own folder ``batch=<id>`` below the state
+   folder in the checkpoint location; a replayed batch rewrites the same folder, so it is never
+   counted twice;
+2. recomputes the city-day rows of only the months it touched, from the partial sums of every
+   batch for those months (the month partitions are pruned, other months are not read);
+3. replaces exactly those month partitions of the published table (dynamic partition overwrite).
+
+The state grows with station-days, not with readings, and no per-key station list is kept: a
+day's reporting stations are counted from the partial sums when the day is recomputed. The
+published table always equals the batch result over every reading processed so far, and the
+stream's own checkpoint records which input files have been processed, so a restart resumes
+without losing or repeating input.
 """
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.decimals import rounded_mean, unscaled
-from airq.operators.daily import classify_daily, sanity_cap
+from airq.functions.decimals import rounded_mean
+from airq.functions.severity import month_label
+from airq.operators.daily import classify_daily, sanity_cap, station_day_totals
 from airq.operators.joins import join_dimension
 from airq.sources.tables import SCHEMAS
 
+PARTIAL_SCHEMA = (
+    "city string, parameter string, date date, location_id bigint, value_milli bigint, readings bigint, "
+    "batch bigint, month string"
+)
+DAILY_COLUMNS = ["city", "parameter", "date", "avg_value", "stations_reporting"]
+CLASSIFIED_SCHEMA = (
+    "city string, parameter string, avg_value decimal(12,2), stations_reporting bigint, who_limit decimal(10,3), "
+    "cpcb_limit decimal(10,3), times_who_limit decimal(12,2), aqi_category string, breaches_who_limit int, "
+    "date date, month string"
+)
+DAILY_SCHEMA = "city string, parameter string, avg_value decimal(12,2), stations_reporting bigint, date date, month string"
+
 
 def read_measurement_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                             name_filter: str | None = None) -> DataFrame:
-    """Parquet files of measurements under ``source`` (a folder or a file) as a stream."""
+    """Parquet files of measurements under ``source`` as a stream."""
     reader = spark.readStream.schema(SCHEMAS["measurements"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -33,38 +56,54 @@ def read_measurement_stream(spark: SparkSession, source: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def daily_state(readings: DataFrame, locations: DataFrame, caps: dict[str, Decimal] | None = None) -> DataFrame:
-    """Streaming aggregate per city, pollutant and day: value sum, reading count, station set."""
-    kept = sanity_cap(readings, caps).select("location_id", "parameter", "date", "value")
-    stations = locations.select("location_id", "city")
-    joined = join_dimension(kept, stations, "location_id")
-    return joined.groupBy("city", "parameter", "date").agg(
-        F.sum(unscaled(F.col("value"), 3)).alias("value_milli"),
-        F.count(F.lit(1)).alias("readings"),
-        F.collect_set("location_id").alias("stations"),
-    )
+def station_partials(readings: DataFrame, locations: DataFrame, caps: dict[str, Decimal] | None = None) -> DataFrame:
+    """Per station, pollutant and day of ``readings``: the city, the sum of plausible values in
+    thousandths and their count."""
+    per_station = station_day_totals(sanity_cap(readings, caps))
+    return join_dimension(per_station, locations.select("location_id", "city"), "location_id")
 
 
-def finish_daily(state: DataFrame) -> DataFrame:
-    """The city_daily_avg rows of a snapshot of the streaming state."""
-    return state.select(
-        "city",
-        "parameter",
-        "date",
+def days_from_partials(partials: DataFrame) -> DataFrame:
+    """City daily averages from partial sums that may split a station-day over several batches."""
+    station_days = partials.groupBy("city", "parameter", "date", "location_id").agg(
+        F.sum("value_milli").alias("value_milli"), F.sum("readings").alias("readings")
+    )
+    days = station_days.groupBy("city", "parameter", "date").agg(
+        F.sum("value_milli").alias("value_milli"),
+        F.sum("readings").alias("readings"),
+        F.count(F.lit(1)).alias("stations_reporting"),
+    )
+    return days.select(
+        "city", "parameter", "date",
         rounded_mean(F.col("value_milli"), F.col("readings"), 3, 2).alias("avg_value"),
-        F.size("stations").cast("long").alias("stations_reporting"),
+        F.col("stations_reporting").cast("long"),
     )
 
 
-def breach_alerts(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """City pollutant-days whose average is above the WHO limit."""
-    return classify_daily(daily, thresholds).filter(F.col("breaches_who_limit") == 1).select(
-        "city", "parameter", "date", "avg_value", "times_who_limit", "aqi_category"
-    )
+def _publisher(spark: SparkSession, locations: DataFrame, thresholds: DataFrame | None, state_dir: str, output: str):
+    partial_root = os.path.join(state_dir, "partials")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch_dir = os.path.join(partial_root, f"batch={batch_id}")
+        partials = station_partials(batch, locations).withColumn("month", month_label(F.col("date")))
+        # One file per month and city keeps the state folder free of tiny files.
+        partials.repartition("month", "city").write.mode("overwrite").partitionBy("month").parquet(batch_dir)
+        touched = spark.read.schema(PARTIAL_SCHEMA).parquet(batch_dir).select("month").distinct()
+        everything = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_root)
+        relevant = everything.join(F.broadcast(touched), "month", "left_semi")
+        days = days_from_partials(relevant)
+        if thresholds is not None:
+            days = classify_daily(days, thresholds)
+        out = days.withColumn("month", month_label(F.col("date"))).repartition("month")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(output)
+
+    return publish
 
 
-def _run(state: DataFrame, publish, checkpoint: str, available_now: bool):
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+def _start(spark: SparkSession, source: str, publish, checkpoint: str, available_now: bool,
+           max_files_per_trigger: int | None, name_filter: str | None):
+    stream = read_measurement_stream(spark, source, max_files_per_trigger, name_filter)
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(checkpoint, "progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -72,24 +111,34 @@ def _run(state: DataFrame, publish, checkpoint: str, available_now: bool):
 def start_city_daily_avg(spark: SparkSession, source: str, locations: DataFrame, checkpoint: str, output: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          name_filter: str | None = None):
-    """Start the stream that keeps ``output`` equal to the city daily averages of every
-    reading that has arrived under ``source``. Returns the StreamingQuery."""
-    state = daily_state(read_measurement_stream(spark, source, max_files_per_trigger, name_filter), locations)
-
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        finish_daily(snapshot).write.mode("overwrite").parquet(output)
-
-    return _run(state, publish, checkpoint, available_now)
+    """Start the stream that keeps ``output`` equal to the city daily averages of every reading
+    that has arrived under ``source``; progress and partial sums live under ``checkpoint``."""
+    publish = _publisher(spark, locations, None, os.path.join(checkpoint, "state"), output)
+    return _start(spark, source, publish, checkpoint, available_now, max_files_per_trigger, name_filter)
 
 
 def start_breach_alerts(spark: SparkSession, source: str, locations: DataFrame, thresholds: DataFrame,
                         checkpoint: str, output: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None, name_filter: str | None = None):
-    """Start the stream that keeps ``output`` equal to the current set of city pollutant-days
-    above the WHO limit. A day whose average falls back to the limit leaves the set."""
-    state = daily_state(read_measurement_stream(spark, source, max_files_per_trigger, name_filter), locations)
+    """Start the stream that keeps ``output`` equal to the classified city-day rows, from which
+    ``read_breach_alerts`` takes the days above the WHO limit. A day whose average falls back to
+    the limit is reclassified in place, so it leaves the alerts."""
+    publish = _publisher(spark, locations, thresholds, os.path.join(checkpoint, "state"), output)
+    return _start(spark, source, publish, checkpoint, available_now, max_files_per_trigger, name_filter)
+
+
+def read_city_daily_avg(spark: SparkSession, output: str) -> DataFrame:
+    """The published city daily averages."""
+    return spark.read.schema(DAILY_SCHEMA).parquet(output).select(*DAILY_COLUMNS)
+
+
+def breach_alerts(classified: DataFrame) -> DataFrame:
+    """City pollutant-days whose average is above the WHO limit."""
+    return classified.filter(F.col("breaches_who_limit") == 1).select(
+        "city", "parameter", "date", "avg_value", "times_who_limit", "aqi_category"
+    )
 
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        breach_alerts(finish_daily(snapshot), thresholds).write.mode("overwrite").parquet(output)
 
-    return _run(state, publish, checkpoint, available_now)
+def read_breach_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The current breach alerts of a published classified table."""
+    return breach_alerts(spark.read.schema(CLASSIFIED_SCHEMA).parquet(output))

@@ -38,13 +38,13 @@ def test_streaming_daily_average_survives_restarts(spark, small_dir, tmp_path):
     _land(m.filter("date >= '2025-07-01'"), landing, "part1")
     q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1)
     q.awaitTermination()
-    first = spark.read.parquet(out).count()
+    first = daily_stream.read_city_daily_avg(spark, out).count()
     _land(m.filter("date < '2025-07-01' AND date >= '2024-07-01'"), landing, "part2")
     _land(m.filter("date < '2024-07-01'"), landing, "part3")
     for _ in range(2):  # a second restart with nothing new changes nothing
         q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1)
         q.awaitTermination()
-    result = spark.read.parquet(out)
+    result = daily_stream.read_city_daily_avg(spark, out)
     assert first < result.count()
     assert _sorted(result) == _sorted(daily.city_daily_avg(m, loc))
 
@@ -60,8 +60,8 @@ def test_streaming_breach_alerts_drop_days_that_fall_back(spark, small_dir, tmp_
     _land(m.filter("value <= 40 OR value IS NULL"), landing, "rest")
     q = daily_stream.start_breach_alerts(spark, landing, loc, t, ckpt, out)
     q.awaitTermination()
-    expected = daily_stream.breach_alerts(daily.city_daily_avg(m, loc), t)
-    assert _sorted(spark.read.parquet(out)) == _sorted(expected)
+    expected = daily_stream.breach_alerts(daily.city_daily_aqi(m, loc, t))
+    assert _sorted(daily_stream.read_breach_alerts(spark, out)) == _sorted(expected)
 
 
 def test_incremental_ingest_stream_equals_batch(spark, small_dir, tmp_path):
