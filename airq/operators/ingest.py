@@ -17,7 +17,10 @@ def daily_readings(catalog_df: DataFrame, outcomes: DataFrame, elements: DataFra
     (or from the logs an incremental run keeps)."""
     targets = catalog.target_stations(catalog.catalog_current(catalog_df))
     if done is not None:
-        targets = targets.join(done.select(F.col("location_id").alias("station_id")), "station_id", "left_anti")
+        # Reduce the written readings to their distinct stations first (map-side), so the
+        # anti-join meets one row per finished station rather than every reading.
+        finished = done.select(F.col("location_id").alias("station_id")).distinct()
+        targets = targets.join(finished, "station_id", "left_anti")
     stations = targets.select("station_id", F.col("name").alias("location_name"), "city")
     days = responses.labeled_days(elements, outcomes)
     return responses.station_readings(days, stations, core_only=True).select(*READING_COLUMNS)
