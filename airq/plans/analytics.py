@@ -8,7 +8,6 @@ chain: the cap predicate reaches the Parquet scan and only the needed columns ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airq.operators import daily, quality, reports
 from airq.sources import views
