@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.config import POLLUTANTS, SANITY_CAPS
+from airq.functions.decimals import rounded_percent
 from airq.functions.severity import month_label
 from airq.functions.text import equals_ignore_case, fold_case, strip_space
 from airq.operators.daily import cap_value, sanity_cap
@@ -230,3 +231,30 @@ def approx_stations_reporting(measurements: DataFrame, locations: DataFrame, rsd
         F.sum("readings").alias("readings"),
         F.approx_count_distinct("location_id", rsd).cast("double").alias("stations_estimate"),
     )
+
+
+def station_uptime(measurements: DataFrame, pollutants=POLLUTANTS) -> DataFrame:
+    """Per station and pollutant: first and last day with a non-NULL reading, the days between
+    them, the days that have one, and that share in percent (a sensor-reliability ranking).
+
+    Station-days are collapsed first (hashed on station, pollutant and day, so a dense station
+    spreads over many tasks); the per-series counts then read one row per station-day.
+    """
+    days = measurements.filter(F.col("parameter").isin(*pollutants) & F.col("value").isNotNull()).groupBy(
+        "location_id", "parameter", "date"
+    ).agg(F.count(F.lit(1)).alias("readings"))
+    series = days.groupBy("location_id", "parameter").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("days_reported"),
+    )
+    span = (F.datediff(F.col("last_date"), F.col("first_date")) + 1).cast("long")
+    return series.select(
+        "location_id",
+        "parameter",
+        "first_date",
+        "last_date",
+        span.alias("span_days"),
+        "days_reported",
+        rounded_percent(F.col("days_reported"), span).alias("uptime_pct"),
+    )

@@ -71,3 +71,8 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names in the station dimension that differ only in case or white space."""
     return quality.city_spelling_variants(Tables(spark, data_dir).locations)
+
+
+def station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of days each station reported each pollutant between its first and last reading."""
+    return quality.station_uptime(Tables(spark, data_dir).measurements)

@@ -144,3 +144,12 @@ def test_rolling_week_and_seasons(aqi):
     seasons = {(r.city, r.parameter, r.season): (r.days, r.mean_value, r.pct_days_breached)
                for r in reports.season_profile(aqi).collect()}
     assert seasons[("Delhi", "pm25", "Pre-monsoon")] == (3, D("135.00"), D("66.7"))
+
+
+def test_station_uptime(tables):
+    m, _, _ = tables
+    got = {(r.location_id, r.parameter): (r.span_days, r.days_reported, r.uptime_pct)
+           for r in quality.station_uptime(m).collect()}
+    assert got[(1, "pm25")] == (3, 3, D("100.0"))
+    assert got[(3, "pm25")] == (1, 1, D("100.0"))
+    assert (4, "temperature") not in got
