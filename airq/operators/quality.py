@@ -222,13 +222,12 @@ def approx_value_percentiles(measurements: DataFrame, locations: DataFrame,
 
 def approx_stations_reporting(measurements: DataFrame, locations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stations with plausible readings per city, pollutant and month, with
-    an exact reading count. Station-months are collapsed before the city join."""
-    per_station = sanity_cap(measurements).groupBy(
-        "location_id", "parameter", month_label(F.col("date")).alias("month")
-    ).agg(F.count(F.lit(1)).alias("readings"))
-    joined = join_dimension(per_station, locations.select("location_id", "city"), "location_id")
-    return joined.groupBy("city", "parameter", "month").agg(
-        F.sum("readings").alias("readings"),
+    an exact reading count. Each task folds its readings into one HyperLogLog sketch per group
+    (relative standard error ``rsd``), so only the small sketches are shuffled, never the
+    station-level rows."""
+    joined = _kept_with_city(measurements, locations)
+    return joined.groupBy("city", "parameter", month_label(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("location_id", rsd).cast("double").alias("stations_estimate"),
     )
 
