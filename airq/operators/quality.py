@@ -8,8 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.config import POLLUTANTS, SANITY_CAPS
-from airq.functions.decimals import rounded_percent
+from airq.config import MOLAR_MASS, MOLAR_VOLUME_LITRES, PARTS_PER_BILLION, POLLUTANTS, SANITY_CAPS
+from airq.functions.decimals import rounded_percent, rounded_quotient, unscaled
 from airq.functions.severity import month_label
 from airq.functions.text import equals_ignore_case, fold_case, strip_space
 from airq.operators.daily import cap_value, sanity_cap
@@ -257,3 +257,38 @@ def station_uptime(measurements: DataFrame, pollutants=POLLUTANTS) -> DataFrame:
         "days_reported",
         rounded_percent(F.col("days_reported"), span).alias("uptime_pct"),
     )
+
+
+def unit_converted_readings(measurements: DataFrame, thresholds: DataFrame, pollutants=POLLUTANTS) -> DataFrame:
+    """Readings of the six pollutants with the value expressed in the unit their limits use.
+
+    Readings already in that unit keep their value; gas readings in ppb or ppm are converted to
+    µg/m³ at 25 °C and 1 atm, rounded half away from zero to three places with whole-number
+    arithmetic; any other unit (or a NULL unit) gets a NULL converted value, so such readings
+    stay visible instead of being silently compared with the limits.
+    """
+    limits = thresholds.select("parameter", F.col("unit").alias("limit_unit"))
+    rows = join_dimension(measurements.filter(F.col("parameter").isin(*pollutants)), limits, "parameter", "left")
+    # Mass per volume in thousandths: value_milli × M × 10^4 × k × 100 / (24.45 × 10^6), where M
+    # is the molar mass with four decimals and k the parts per billion of the unit.
+    volume = int(MOLAR_VOLUME_LITRES * 100) * 10**4
+    converted = None
+    for unit, ppb in PARTS_PER_BILLION.items():
+        for gas, mass in MOLAR_MASS.items():
+            cond = (F.col("unit") == unit) & (F.col("parameter") == gas)
+            numerator = unscaled(F.col("value"), 3).cast("decimal(38,0)") * F.lit(int(mass * 10**4) * ppb * 100)
+            expr = rounded_quotient(numerator, F.lit(volume), 3, precision=15)
+            converted = F.when(cond, expr) if converted is None else converted.when(cond, expr)
+    same = F.col("unit") == F.col("limit_unit")
+    method = (
+        F.when(same, F.lit("none"))
+        .when(F.col("unit").isin(*PARTS_PER_BILLION) & F.col("parameter").isin(*MOLAR_MASS), F.col("unit"))
+        .otherwise(F.lit("unknown"))
+    )
+    return rows.select(
+        "location_id", "parameter", "date", "value", "unit",
+        F.when(same, F.col("value").cast("decimal(15,3)")).otherwise(converted.otherwise(F.lit(None)))
+        .cast("decimal(15,3)").alias("value_converted"),
+        F.col("limit_unit").alias("converted_unit"),
+        method.alias("conversion"),
+    )

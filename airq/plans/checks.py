@@ -76,3 +76,9 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of days each station reported each pollutant between its first and last reading."""
     return quality.station_uptime(Tables(spark, data_dir).measurements)
+
+
+def unit_converted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pollutant readings expressed in the limits' unit, converting ppb and ppm gas readings."""
+    t = Tables(spark, data_dir)
+    return quality.unit_converted_readings(t.measurements, t.pollutant_thresholds)

@@ -88,3 +88,31 @@ def test_reading_decimal_uses_shortest_text(spark, seed):
 def test_strip_space_unicode(spark):
     df = spark.createDataFrame([("  Pune\t",), ("Pune",), (None,)], "c string")
     assert [r.s for r in df.select(strip_space(F.col("c")).alias("s")).collect()] == ["Pune", "Pune", None]
+
+
+def test_unit_conversion_matches_exact_decimal(spark):
+    from decimal import Decimal as D
+
+    from airq.config import MOLAR_MASS, MOLAR_VOLUME_LITRES
+    from airq.operators.quality import unit_converted_readings
+    from airq.sources.star import threshold_seed
+
+    # Invented readings: gases in ppb and ppm, one already in µg/m³, one in an unknown unit.
+    rows = [(1, "no2", D("100.000"), "ppb"), (2, "co", D("1.000"), "ppm"), (3, "o3", D("-2.345"), "ppb"),
+            (4, "so2", D("12.500"), "ppm"), (5, "pm25", D("40.000"), "µg/m³"), (6, "no2", D("7.000"), "%"),
+            (7, "co", None, "ppm"), (8, "pm10", D("5.000"), None)]
+    df = spark.createDataFrame([(i, p, None, v, u) for i, p, v, u in rows],
+                               "location_id bigint, parameter string, date date, value decimal(10,3), unit string")
+    got = {r.location_id: (r.value_converted, r.conversion)
+           for r in unit_converted_readings(df, threshold_seed(spark)).collect()}
+
+    def expected(p, v, u):
+        k = {"ppb": 1, "ppm": 1000}[u]
+        return (v * MOLAR_MASS[p] * k / MOLAR_VOLUME_LITRES).quantize(D("0.001"), rounding=ROUND_HALF_UP)
+
+    for i, p, v, u in rows[:4]:
+        assert got[i] == (expected(p, v, u), u)
+    assert got[5] == (D("40.000"), "none")
+    assert got[6] == (None, "unknown")
+    assert got[7] == (None, "ppm")
+    assert got[8] == (None, "unknown")
