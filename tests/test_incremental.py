@@ -36,13 +36,15 @@ def test_streaming_daily_average_survives_restarts(spark, small_dir, tmp_path):
     landing, ckpt, out = (str(tmp_path / n) for n in ("landing", "ckpt", "out"))
     # Recent rows first, then the rest, then late backfill dated long before the earlier rows.
     _land(m.filter("date >= '2025-07-01'"), landing, "part1")
-    q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1)
+    q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1, compact_every=2)
     q.awaitTermination()
     first = daily_stream.read_city_daily_avg(spark, out).count()
     _land(m.filter("date < '2025-07-01' AND date >= '2024-07-01'"), landing, "part2")
     _land(m.filter("date < '2024-07-01'"), landing, "part3")
     for _ in range(2):  # a second restart with nothing new changes nothing
-        q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1)
+        # Folding partial sums into a new generation every two batches is exercised too.
+        q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1,
+                                              compact_every=2)
         q.awaitTermination()
     result = daily_stream.read_city_daily_avg(spark, out)
     assert first < result.count()
