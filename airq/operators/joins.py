@@ -36,8 +36,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     per-row work such as JSON parsing is not left to the one task that reads a single
     unsplittable file. Inputs already split across many files and row groups are returned
     unchanged and never shuffled here."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) keep the input as is
+        return df
     threshold = min_partitions or max(2, cores // 4)
-    if df.rdd.getNumPartitions() >= threshold:
+    if partitions >= threshold:
         return df
     return df.repartition(cores)

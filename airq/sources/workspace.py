@@ -16,13 +16,20 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode one is created and set when missing."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions expose only the configuration
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+    root = context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     root = tempfile.mkdtemp(prefix="airq-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
