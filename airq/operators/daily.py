@@ -55,10 +55,15 @@ def station_day_totals(kept: DataFrame) -> DataFrame:
     Aggregating on the station first keeps a dense station's many rows from meeting in one task
     at the later city join, and turns the distinct station count into a plain row count.
     """
-    return kept.groupBy("location_id", "parameter", "date").agg(
-        F.sum(unscaled(F.col("value"), 3)).alias("value_milli"),
+    # Summing the decimal column itself lets Spark add the unscaled longs of decimal(10,3) values
+    # directly; the sum is turned into thousandths once per group, not once per reading.
+    sums = kept.groupBy("location_id", "parameter", "date").agg(
+        F.sum("value").alias("value_sum"),
         F.count(F.lit(1)).alias("readings"),
     )
+    return sums.select(
+        "location_id", "parameter", "date", unscaled(F.col("value_sum"), 3).alias("value_milli"), "readings"
+    )
 
 
 def city_daily_avg(measurements: DataFrame, locations: DataFrame,
