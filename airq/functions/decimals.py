@@ -58,5 +58,6 @@ def rounded_percent(part: Column, whole: Column, scale: int = 1) -> Column:
 
 def mean_of(col: Column, scale: int, out_scale: int) -> Column:
     """Aggregate: exact mean of the non-NULL values of a fixed-point column, rounded half away
-    from zero to ``out_scale`` places; NULL when there are none."""
-    return rounded_mean(F.sum(unscaled(col, scale)), F.count(col), scale, out_scale)
+    from zero to ``out_scale`` places; NULL when there are none. The decimal sum is exact (Spark
+    adds the unscaled longs) and is scaled to a whole number once per group."""
+    return rounded_mean(unscaled(F.sum(col), scale), F.count(col), scale, out_scale)
