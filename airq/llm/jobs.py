@@ -17,7 +17,7 @@ from airq.llm.repeats import remove_repeats
 from airq.llm.secrets import secret_spans
 from airq.llm.shards import read_slots, write_shards
 from airq.llm.texts import read_corpus
-from airq.llm.toxicity import fit_toxicity, grade_toxicity
+from airq.llm.toxicity import TOXIC, fit_toxicity, grade_toxicity
 from airq.sources.workspace import new_run_dir
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -66,7 +66,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity grade of each document, and whether it counts as toxic."""
     docs = read_corpus(spark, data_dir, "documents")
     graded = grade_toxicity(docs, fit_toxicity(docs, read_corpus(spark, data_dir, "labels")))
-    return graded.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
+    return graded.select("doc_id", "severity", (F.col("severity") >= TOXIC).alias("toxic"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

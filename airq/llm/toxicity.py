@@ -20,6 +20,7 @@ from airq.llm.texts import Remembered, map_rows
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
+TOXIC = 0.3  # expected grade from which a text counts as toxic: a single telling word is enough
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -62,7 +63,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, steps: int = 400, penalty: float = 1e-3
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, steps: int = 400, penalty: float = 1e-4
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the likelihood of ``grades``; (rows, columns) are the
     places of the ones in the feature matrix."""

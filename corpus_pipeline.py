@@ -15,13 +15,13 @@ from airq.llm.jaccard import similar_groups
 from airq.llm.lines import drop_repeated_lines
 from airq.llm.packing import ids_crc32, pack_sequences
 from airq.llm.texts import read_corpus, written
-from airq.llm.toxicity import fit_toxicity, grade_toxicity
+from airq.llm.toxicity import TOXIC, fit_toxicity, grade_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with an expected toxicity grade below one half."""
+    """Documents with an expected toxicity grade below that of toxic texts."""
     model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels"))
-    return grade_toxicity(docs, model, output="_severity").where("_severity < 0.5").select(*docs.columns)
+    return grade_toxicity(docs, model, output="_severity").where(F.col("_severity") < TOXIC).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from airq.llm.texts import read_corpus
-from airq.llm.toxicity import OrdinalModel, fit_ordinal, fit_toxicity, grade_toxicity
+from airq.llm.toxicity import TOXIC, OrdinalModel, fit_ordinal, fit_toxicity, grade_toxicity
 
 
 def test_thresholds_rise_and_share_weights():
@@ -21,8 +21,8 @@ def test_held_out_accuracy(spark, data_root):
     docs, labels = read_corpus(spark, data, "documents"), read_corpus(spark, data, "labels")
     model = fit_toxicity(docs, labels.where("doc_id % 3 <> 0"))
     rest = grade_toxicity(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).select("toxic", "severity").collect()
-    toxic = [r["severity"] >= 0.5 for r in rest if r["toxic"]]
-    clean = [r["severity"] >= 0.5 for r in rest if not r["toxic"]]
+    toxic = [r["severity"] >= TOXIC for r in rest if r["toxic"]]
+    clean = [r["severity"] >= TOXIC for r in rest if not r["toxic"]]
     assert np.mean(toxic) > 0.95 and np.mean(clean) < 0.005, (np.mean(toxic), np.mean(clean))
 
 
@@ -31,6 +31,6 @@ def test_odd_rows(spark, odd_docs):
     model = fit_toxicity(odd_docs, labels)
     assert grade_toxicity(odd_docs, model).count() == 10
     empty = fit_toxicity(odd_docs.limit(0), labels.limit(0))
-    assert all(r["severity"] < 0.51 for r in grade_toxicity(odd_docs, empty).collect())
+    assert all(r["severity"] < TOXIC for r in grade_toxicity(odd_docs, empty).collect())
     graded = grade_toxicity(odd_docs.withColumnRenamed("lang", "severity"), OrdinalModel({"x": 9.0}, np.array([3.0, 5.0])))
     assert {r["severity"] > 1 for r in graded.where("text = 'x'").collect()} == {True}
