@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents: an exact join on the Jaccard similarity of word shingles.
 
 Two sets as similar as asked for share one of their rarest shingles, so an index lists for each
-such shingle the sets that hold it, ordered by size and by the shingle's position in the set.
+such shingle the sets that hold it, ordered by size, with the shingle's position in the set.
 Relations between sets keep long lists cheap:
 
 * position: sizes and positions bound what two sets can share, so entries beyond are skipped;
@@ -20,57 +20,93 @@ from airq.llm.components import connected_components
 from airq.llm.texts import map_rows, text_bytes, written
 from airq.llm.words import shingle_sets
 
-COUNTERS_LOG2 = 20
-SEGMENTS = 64
+COUNTERS_LOG2 = 28
+SEGMENTS_LOG2 = 6
+CLASSES_LOG2 = 20
 BINS = 64
 ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("label", "<i8"), ("size", "<i4"), ("at", "<i4")])
 
 
-def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """Rough frequency class of every shingle hash, counted over all documents in a table of fixed
-    size. It only decides which shingles count as rare; any order gives the same result."""
-    width = (1 << COUNTERS_LOG2) // SEGMENTS
+class Frequencies:
+    """What is known of how many documents hold a shingle, from counters of a fixed number that
+    shingles share: whether more than one does (never wrongly denied), and a rough class."""
 
-    def count(batches):
-        counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
+    def __init__(self, several: np.ndarray, classes: np.ndarray):
+        self.several, self.classes = several, classes
+
+    def ranks(self, shingles: np.ndarray) -> np.ndarray:
+        """0 for shingles of a single document, more for more frequent ones."""
+        at = (shingles >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
+        several = self.several[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+        return several * (self.classes[at >> (COUNTERS_LOG2 - CLASSES_LOG2)] + 1)
+
+
+def _frequencies(docs: DataFrame, words: int, flush: int = 4_000_000) -> Frequencies:
+    """Count shingle hashes over all documents. Each task sends its hashes cut to the counters'
+    number, sorted and as differences, which is about a byte for each."""
+    width_log2 = COUNTERS_LOG2 - SEGMENTS_LOG2
+
+    def packed(held: list[np.ndarray]) -> dict:
+        places = np.sort((np.concatenate(held) >> np.uint64(64 - COUNTERS_LOG2)).astype("<u4"))
+        ends = np.searchsorted(places, np.arange(1, 2**SEGMENTS_LOG2) << width_log2)
+        parts = [np.diff(p & (2**width_log2 - 1), prepend=p[:0].dtype.type(0)) for p in np.split(places, ends)]
+        return {
+            "segment": [i for i, p in enumerate(parts) if len(p)],
+            "steps": [p.astype("<u4").view("u1").reshape(-1, 4).T.tobytes() for p in parts if len(p)],
+        }
+
+    def send(batches):
+        held, size = [], 0
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), words):
-                np.add.at(counts, (shingles >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64), 1)
-        parts = np.minimum(counts, 2**32 - 1).astype("<u4").reshape(SEGMENTS, width)
-        yield {"segment": range(SEGMENTS), "counts": [p.tobytes() for p in parts]}
+                held.append(shingles)
+                size += len(shingles)
+                if size >= flush:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
-                totals[segment] = totals.get(segment, 0) + counts
-        classes = {s: np.log2(np.maximum(c, 1)).astype("u1").tobytes() for s, c in totals.items()}
-        yield {"segment": list(classes), "classes": list(classes.values())}
-
-    counted = map_rows(docs.select("text"), count, "segment int, counts binary")
-    rows = map_rows(counted.repartition(SEGMENTS // 4, "segment"), add, "segment int, classes binary").collect()
-    out = np.zeros((SEGMENTS, width), "u1")
-    for row in rows:  # SEGMENTS rows of a fixed size
-        out[row["segment"]] = np.frombuffer(row["classes"], "u1")
-    return out.reshape(-1)
+            for segment, steps in zip(batch.column(0).to_pylist(), batch.column(1)):
+                steps = np.frombuffer(steps.as_buffer(), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
+                counts = totals.setdefault(segment, np.zeros(2**width_log2, "<u4"))
+                places, n = np.unique(np.cumsum(steps, dtype=np.int64), return_counts=True)
+                counts[places] += n.astype("<u4")
+        for segment, counts in totals.items():
+            sums = counts.reshape(-1, 2 ** (COUNTERS_LOG2 - CLASSES_LOG2)).sum(axis=1, dtype=np.int64)
+            classes = np.log2(np.maximum(sums, 1)).astype("u1")
+            yield {"segment": [segment], "several": [np.packbits(counts > 1).tobytes()], "classes": [classes.tobytes()]}
+
+    sent = map_rows(docs.select("text"), send, "segment int, steps binary").repartition(2**SEGMENTS_LOG2, "segment")
+    several = np.zeros((2**SEGMENTS_LOG2, 2**width_log2 // 8), "u1")
+    classes = np.zeros((2**SEGMENTS_LOG2, 2 ** (CLASSES_LOG2 - SEGMENTS_LOG2)), "u1")
+    for row in map_rows(sent, add, "segment int, several binary, classes binary").toLocalIterator():  # a row per segment
+        several[row["segment"]] = np.frombuffer(row["several"], "u1")
+        classes[row["segment"]] = np.frombuffer(row["classes"], "u1")
+    return Frequencies(several.reshape(-1), classes.reshape(-1))
 
 
 def _sketches(frequencies, words: int, percent: int):
-    """Per document: size, digest, rarest shingles in order, and counts of its shingles by bin."""
+    """Per document: size, digest, counts of its shingles by bin, and its rarest shingles in order.
+    Those of no other document can't link it and are only counted (``alone``)."""
 
     def sketches(batches):
-        rare = frequencies.value
         for batch in batches:
-            out = {"doc_id": batch.column(0), "size": [], "digest": [], "rarest": [], "bins": []}
+            out = {"doc_id": batch.column(0), "size": [], "digest": [], "alone": [], "rarest": [], "bins": []}
             for shingles in shingle_sets(batch.column(1), words):
                 n = len(shingles)
                 least = -(-percent * n // 100)  # a partner shares at least so many
-                order = np.argsort(rare[(shingles >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)], kind="stable")
+                ranks = frequencies.value.ranks(shingles)
+                rarest = np.argsort(ranks, kind="stable")[: n - least + 1 if n else 0]
+                alone = int(np.sum(ranks[rarest] == 0))
                 bins = np.bincount((shingles & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
                 out["size"].append(n)
                 out["digest"].append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                out["rarest"].append(shingles[order[: n - least + 1 if n else 0]].tobytes())
+                out["alone"].append(alone)
+                out["rarest"].append(shingles[rarest[alone:]].tobytes())
                 out["bins"].append(np.minimum(bins, 255).astype("u1").tobytes())
             yield out
 
@@ -83,14 +119,15 @@ def _dealt(buckets: int):
     def dealt(batches):
         for batch in batches:
             node, label, size = (batch.column(i).to_numpy() for i in range(3))
-            rarest = [np.frombuffer(r.as_buffer(), "<u8") for r in batch.column(3)]
+            alone = batch.column(3).to_numpy()
+            rarest = [np.frombuffer(r.as_buffer(), "<u8") for r in batch.column(4)]
             counts = np.array([len(r) for r in rarest], int)
             if not counts.sum():
                 continue
             entries = np.empty(counts.sum(), ENTRY)
             entries["shingle"] = np.concatenate(rarest)
             entries["node"], entries["label"], entries["size"] = (np.repeat(x, counts) for x in (node, label, size))
-            entries["at"] = np.arange(len(entries)) - np.repeat(np.cumsum(counts) - counts, counts)
+            entries["at"] = np.arange(len(entries)) - np.repeat(np.cumsum(counts) - counts - alone, counts)
             bucket = (entries["shingle"] % np.uint64(buckets)).astype(int)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -112,7 +149,8 @@ def _candidates(percent: int, settled: bool, chunk: int = 1_000_000):
     entries of different groups."""
 
     def pairs(entries: np.ndarray):
-        entries = entries[np.lexsort((entries["at"], entries["size"], entries["label"] if settled else entries["size"], entries["shingle"]))]
+        first = entries["label"] if settled else entries["size"]
+        entries = entries[np.lexsort((entries["node"], entries["size"], first, entries["shingle"]))]
         n = len(entries)
         shingle = entries["shingle"]
         if not settled:
@@ -201,12 +239,12 @@ def similar_groups(
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
     frequencies = spark.sparkContext.broadcast(_frequencies(rows, words))
     sketches = written(
-        map_rows(rows, _sketches(frequencies, words, percent), "doc_id long, size int, digest binary, rarest binary, bins binary"),
+        map_rows(rows, _sketches(frequencies, words, percent), "doc_id long, size int, digest binary, alone int, rarest binary, bins binary"),
         "jaccard-sketches",
     )
     sets = written(
         sketches.where("size > 0").groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "rarest", "bins")))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "alone", "rarest", "bins")))
         .withColumn("node", F.monotonically_increasing_id()),
         "jaccard-sets",
     )
@@ -215,7 +253,7 @@ def similar_groups(
 
     def links(labels: DataFrame | None) -> DataFrame:
         label: Column = F.col("node") if labels is None else F.coalesce("label", "node")
-        listed = (sets if labels is None else sets.join(labels, "node", "left")).select("node", label.alias("label"), "size", "rarest")
+        listed = (sets if labels is None else sets.join(labels, "node", "left")).select("node", label.alias("label"), "size", "alone", "rarest")
         index = map_rows(listed, _dealt(buckets), "bucket int, entries binary").repartitionById(buckets, "bucket")
         pairs = map_rows(index, _candidates(percent, labels is not None), "a long, b long").distinct()
         of = lambda end: sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("bins").alias(f"bins_{end}"))
