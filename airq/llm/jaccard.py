@@ -24,7 +24,7 @@ COUNTERS_LOG2 = 28
 SEGMENTS_LOG2 = 6
 CLASSES_LOG2 = 20
 BINS = 64
-ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("label", "<i8"), ("size", "<i4"), ("at", "<i4")])
+ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("label", "<i8"), ("size", "<i4"), ("at", "<i4"), ("bins", "u1", BINS)])
 
 
 class Frequencies:
@@ -127,6 +127,8 @@ def _dealt(buckets: int):
             entries = np.empty(counts.sum(), ENTRY)
             entries["shingle"] = np.concatenate(rarest)
             entries["node"], entries["label"], entries["size"] = (np.repeat(x, counts) for x in (node, label, size))
+            bins = np.frombuffer(b"".join(batch.column(5).to_pylist()), "u1").reshape(-1, BINS)
+            entries["bins"] = np.repeat(bins, counts, axis=0)
             entries["at"] = np.arange(len(entries)) - np.repeat(np.cumsum(counts) - counts - alone, counts)
             bucket = (entries["shingle"] % np.uint64(buckets)).astype(int)
             order = np.argsort(bucket, kind="stable")
@@ -138,13 +140,16 @@ def _dealt(buckets: int):
 
 
 def _possible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sizes and positions of two entries of a list allow the similarity."""
-    needed = percent * (a["size"].astype(np.int64) + b["size"])
-    shared = 1 + np.minimum(a["size"] - a["at"], b["size"] - b["at"]) - 1 + np.minimum(a["at"], b["at"])
-    return shared * (100 + percent) >= needed
+    """Whether sizes, positions and bin counts of two entries of a list allow the similarity."""
+    sizes = a["size"].astype(np.int64) + b["size"]
+    shared = np.minimum(a["size"] - a["at"], b["size"] - b["at"]) + np.minimum(a["at"], b["at"])
+    possible = shared * (100 + percent) >= percent * sizes
+    apart = np.abs(a["bins"][possible].astype(np.int16) - b["bins"][possible]).sum(axis=1)
+    possible[possible] = apart * (100 + percent) <= (100 - percent) * sizes[possible]
+    return possible
 
 
-def _candidates(percent: int, settled: bool, chunk: int = 1_000_000):
+def _candidates(percent: int, settled: bool, chunk: int = 200_000):
     """Pairs to compare: neighbours in each list at first; once groups are known (``settled``), all
     entries of different groups."""
 
@@ -155,7 +160,8 @@ def _candidates(percent: int, settled: bool, chunk: int = 1_000_000):
         shingle = entries["shingle"]
         if not settled:
             left = np.flatnonzero(shingle[1:] == shingle[:-1])
-            yield entries[left], entries[left + 1]
+            for at in range(0, len(left), chunk):
+                yield entries[left[at : at + chunk]], entries[left[at : at + chunk] + 1]
             return
         # Behind the entries of its own group, each entry meets the rest of the list.
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
@@ -190,19 +196,6 @@ def _candidates(percent: int, settled: bool, chunk: int = 1_000_000):
     return candidates
 
 
-def _close_bins(percent: int):
-    """Keep pairs whose bin counts differ by no more than the similarity allows."""
-
-    def close(batches):
-        for batch in batches:
-            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u1").reshape(-1, BINS).astype(int) for i in (4, 5))
-            keep = np.abs(a - b).sum(axis=1) * (100 + percent) <= sizes * (100 - percent)
-            yield {"a": batch.column(0).to_numpy()[keep], "b": batch.column(1).to_numpy()[keep]}
-
-    return close
-
-
 def _similar(percent: int):
     """Keep pairs whose sets are as similar as asked for."""
 
@@ -253,12 +246,10 @@ def similar_groups(
 
     def links(labels: DataFrame | None) -> DataFrame:
         label: Column = F.col("node") if labels is None else F.coalesce("label", "node")
-        listed = (sets if labels is None else sets.join(labels, "node", "left")).select("node", label.alias("label"), "size", "alone", "rarest")
+        listed = (sets if labels is None else sets.join(labels, "node", "left")).select("node", label.alias("label"), "size", "alone", "rarest", "bins")
         index = map_rows(listed, _dealt(buckets), "bucket int, entries binary").repartitionById(buckets, "bucket")
-        pairs = map_rows(index, _candidates(percent, labels is not None), "a long, b long").distinct()
-        of = lambda end: sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("bins").alias(f"bins_{end}"))
-        near = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "size_a", "size_b", "bins_a", "bins_b")
-        near = written(map_rows(near, _close_bins(percent), "a long, b long"), "jaccard-pairs")
+        near = map_rows(index, _candidates(percent, labels is not None), "a long, b long").distinct()
+        near = written(near, "jaccard-pairs")
         used = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         used = written(sets.join(used, "node").select("node", "doc_id", "digest"), "jaccard-used")
 

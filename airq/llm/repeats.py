@@ -70,7 +70,8 @@ def stretches(texts: list[bytes], length: int):
     first = np.flatnonzero(inside & np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
     stop = np.flatnonzero(inside & np.r_[(least[1:] != least[:-1]) | (text[1:] != text[:-1]) | ~inside[1:], True])
     begin = (ends - np.array([len(t) for t in texts]))[text[first]]
-    return text[first], first - begin, stop + length - begin, least[first], np.isin(least[first], twice)
+    # Smallest hashes crowd at low values; spread them again for the filter.
+    return text[first], first - begin, stop + length - begin, mixed(least[first]), np.isin(least[first], twice)
 
 
 def _text_blocks(batch: pa.RecordBatch, column: int):
