@@ -63,11 +63,6 @@ MAX_CITY_CHARS = 100
 MAX_CODE_CHARS = 20
 READING_TYPE = "decimal(10,3)"
 
-# Largest dimension, in rows, that a join ships whole to every executor. Dimensions are projected
-# to their key and one or two short columns first, so this bounds a broadcast to tens of MB;
-# beyond it both sides are shuffled on the key (and adaptive execution decides from measured sizes).
-MAX_BROADCAST_ROWS = 250_000
-
 # Molar masses (g/mol) of the gaseous pollutants and the molar volume of an ideal gas at 25 °C and
 # 1 atm (litres), used to convert mixing ratios to mass concentrations:
 # µg/m³ = ppb × molar mass / molar volume, and 1 ppm = 1000 ppb.

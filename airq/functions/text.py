@@ -15,8 +15,9 @@ def strip_space(col: Column) -> Column:
 
 
 def fold_case(col: Column) -> Column:
-    """Lower-case a text for case-insensitive comparison."""
-    return F.lower(col)
+    """Lower-case a text for case-insensitive comparison, one character for one: ``lower`` alone
+    gives dotted capital I two characters and capital sigma a form that depends on its place."""
+    return F.lower(F.translate(col, "İΣ", "iσ"))
 
 
 def equals_ignore_case(col: Column, text: str) -> Column:

@@ -109,8 +109,9 @@ def catalog_sensor_census(current: DataFrame) -> DataFrame:
 def utc_instant(text):
     """An ISO-8601 text as a timestamp, read as UTC when it carries no zone (so the session's
     time zone never shifts it); NULL when unreadable."""
-    zoned = text.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    zoned = text.rlike(r"[T ].*(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    day = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(zoned, text).when(day, F.concat(text, F.lit("T00:00:00Z"))).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def stale_stations(current: DataFrame, as_of: datetime, max_age_days: int = 3) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from airq.config import SANITY_CAPS
 from airq.functions.decimals import rounded_mean, unscaled
 from airq.functions.severity import breach_flag, severity_tier, times_limit
-from airq.operators.joins import join_dimension
 
 
 def cap_predicate(parameter: Column, value: Column, caps: dict[str, Decimal] | None = None) -> Column:
@@ -77,7 +76,7 @@ def city_daily_avg(measurements: DataFrame, locations: DataFrame,
     """
     per_station = station_day_totals(sanity_cap(measurements, caps))
     station_city = locations.select("location_id", "city")
-    joined = join_dimension(per_station, station_city, "location_id")
+    joined = per_station.join(station_city, "location_id")
     daily = joined.groupBy("city", "parameter", "date").agg(
         F.sum("value_milli").alias("value_milli"),
         F.sum("readings").alias("readings"),
@@ -96,7 +95,7 @@ def classify_daily(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Attach limits, the WHO multiple, the severity tier and the breach flag to daily averages.
     Pollutants without a limits row are dropped."""
     limits = thresholds.select("parameter", "who_limit", "cpcb_limit")
-    joined = join_dimension(daily, limits, "parameter")
+    joined = daily.join(limits, "parameter")
     avg, who, cpcb = F.col("avg_value"), F.col("who_limit"), F.col("cpcb_limit")
     return joined.select(
         "city",

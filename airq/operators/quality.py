@@ -13,7 +13,6 @@ from airq.functions.decimals import rounded_percent, rounded_quotient, unscaled
 from airq.functions.severity import month_label
 from airq.functions.text import equals_ignore_case, fold_case, strip_space
 from airq.operators.daily import cap_value, sanity_cap
-from airq.operators.joins import join_dimension
 from airq.operators.reports import with_position
 
 
@@ -38,12 +37,10 @@ def duplicate_reading_keys(measurements: DataFrame) -> DataFrame:
     """Station, pollutant and day keys with more than one reading; how many rows are exact
     repeats of another (NULL equal to NULL) and how many distinct non-NULL values there are.
 
-    Rows are hashed once on (station, pollutant, day); both aggregation levels then run inside
-    those partitions, so the readings cross the network once. The day in the key spreads even a
-    station holding a large share of all rows over many partitions.
+    Equal rows are counted where they are read, before anything crosses the network; the day in
+    the key spreads even a station holding a large share of all rows over many partitions.
     """
-    keyed = measurements.repartition("location_id", "parameter", "date")
-    pairs = keyed.groupBy("location_id", "parameter", "date", "value", "unit").agg(
+    pairs = measurements.groupBy("location_id", "parameter", "date", "value", "unit").agg(
         F.count(F.lit(1)).alias("copies")
     )
     keys = pairs.groupBy("location_id", "parameter", "date").agg(
@@ -64,7 +61,7 @@ def duplicate_reading_keys(measurements: DataFrame) -> DataFrame:
 def unit_mismatch(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Readings whose unit is NULL or differs from the unit their pollutant's limits use."""
     expected = thresholds.select("parameter", F.col("unit").alias("expected_unit"))
-    joined = join_dimension(measurements.select("parameter", "unit"), expected, "parameter")
+    joined = measurements.select("parameter", "unit").join(expected, "parameter")
     off = F.col("unit").isNull() | (F.col("unit") != F.col("expected_unit"))
     return joined.filter(off).groupBy("parameter", "unit").agg(
         F.count(F.lit(1)).alias("rows"), F.first("expected_unit").alias("expected_unit")
@@ -82,7 +79,7 @@ def peer_outliers(measurements: DataFrame, locations: DataFrame, factor: float =
     """
     readings = measurements.filter(F.col("parameter").isin(*pollutants) & F.col("value").isNotNull())
     stations = locations.select("location_id", "location_name", "city")
-    joined = join_dimension(readings, stations, "location_id").select(
+    joined = readings.join(stations, "location_id").select(
         "location_id", "location_name", "city", "parameter", "date", "value"
     )
     group = Window.partitionBy("city", "parameter", "date")
@@ -97,7 +94,8 @@ def peer_outliers(measurements: DataFrame, locations: DataFrame, factor: float =
         F.max("station_rank").over(group).alias("stations"),
     )
     keep = (F.col("stations") >= min_stations) & (F.col("city_median") > 0) & (
-        value >= F.lit(float(factor)) * F.col("city_median")
+        # Whole numbers: readings have three decimals, their median at most four.
+        F.round(value * 1000) * 2 >= F.lit(float(factor)) * F.round(F.col("city_median") * 2000)
     )
     return scored.filter(keep).select(
         "location_id",
@@ -129,8 +127,7 @@ def coverage_gaps(measurements: DataFrame, min_gap_days: int = 7) -> DataFrame:
 
 def coverage_check(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Days with data and date range per city and pollutant, on every reading (uncapped)."""
-    joined = join_dimension(
-        measurements.select("location_id", "parameter", "date"), locations.select("location_id", "city"), "location_id"
+    joined = measurements.select("location_id", "parameter", "date").join(locations.select("location_id", "city"), "location_id"
     )
     return joined.groupBy("city", "parameter").agg(
         F.count_distinct("date").alias("days_with_data"),
@@ -145,13 +142,13 @@ def station_comparison(measurements: DataFrame, locations: DataFrame, city: str,
     date, then value high to low with NULL last, then station name."""
     readings = measurements.filter(F.col("date").isin(*dates) & equals_ignore_case(F.col("parameter"), parameter))
     stations = locations.filter(equals_ignore_case(F.col("city"), city)).select("location_id", "location_name")
-    rows = join_dimension(readings, stations, "location_id").select("location_name", "date", "value")
+    rows = readings.join(stations, "location_id").select("location_name", "date", "value")
     return with_position(rows, F.col("date").asc(), F.col("value").desc_nulls_last(), F.col("location_name").asc())
 
 
 def orphan_measurements(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings whose station is missing from the station dimension, repeats kept."""
-    return join_dimension(measurements, locations.select("location_id"), "location_id", "left_anti")
+    return measurements.join(locations.select("location_id"), "location_id", "left_anti")
 
 
 def _station_activity(measurements: DataFrame) -> DataFrame:
@@ -204,7 +201,7 @@ def city_spelling_variants(locations: DataFrame) -> DataFrame:
 
 def _kept_with_city(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     kept = sanity_cap(measurements)
-    return join_dimension(kept, locations.select("location_id", "city"), "location_id")
+    return kept.join(locations.select("location_id", "city"), "location_id")
 
 
 def approx_value_percentiles(measurements: DataFrame, locations: DataFrame,
@@ -220,15 +217,15 @@ def approx_value_percentiles(measurements: DataFrame, locations: DataFrame,
     )
 
 
-def approx_stations_reporting(measurements: DataFrame, locations: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_stations_reporting(measurements: DataFrame, locations: DataFrame, lg_size: int = 14) -> DataFrame:
     """Approximate distinct stations with plausible readings per city, pollutant and month, with
     an exact reading count. Each task folds its readings into one HyperLogLog sketch per group
-    (relative standard error ``rsd``), so only the small sketches are shuffled, never the
+    (of 2^``lg_size`` registers), so only the small sketches are shuffled, never the
     station-level rows."""
     joined = _kept_with_city(measurements, locations)
     return joined.groupBy("city", "parameter", month_label(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("location_id", rsd).cast("double").alias("stations_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("location_id", lg_size)).cast("double").alias("stations_estimate"),
     )
 
 
@@ -268,7 +265,7 @@ def unit_converted_readings(measurements: DataFrame, thresholds: DataFrame, poll
     stay visible instead of being silently compared with the limits.
     """
     limits = thresholds.select("parameter", F.col("unit").alias("limit_unit"))
-    rows = join_dimension(measurements.filter(F.col("parameter").isin(*pollutants)), limits, "parameter", "left")
+    rows = measurements.filter(F.col("parameter").isin(*pollutants)).join(limits, "parameter", "left")
     # Mass per volume in thousandths: value_milli × M × 10^4 × k × 100 / (24.45 × 10^6), where M
     # is the molar mass with four decimals and k the parts per billion of the unit.
     volume = int(MOLAR_VOLUME_LITRES * 100) * 10**4

@@ -13,7 +13,6 @@ from airq.config import POLLUTANTS, WEEKDAYS
 from airq.functions.decimals import mean_of, rounded_mean, rounded_percent
 from airq.functions.severity import day_type, month_label, weekday_name, weekday_position
 from airq.functions.text import equals_ignore_case
-from airq.operators.joins import join_dimension
 
 
 def with_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
@@ -91,7 +90,7 @@ def weekday_series(weekday: DataFrame, city: str, parameter: str, order=WEEKDAYS
 def lookup_limit(summary: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Summary rows with the matching limits and unit; NULLs where a pollutant has no limits row."""
     limits = thresholds.select("parameter", "who_limit", "cpcb_limit", "unit")
-    return join_dimension(summary, limits, "parameter", "left").select(
+    return summary.join(limits, "parameter", "left").select(
         *summary.columns, "who_limit", "cpcb_limit", "unit"
     )
 

@@ -14,7 +14,7 @@ MB = 1024 * 1024
 
 def folder_bytes(path: str, names=None) -> int:
     """Total size of the files below a local folder, or of the named tables in it (``<name>``
-    files or folders, with or without ``.parquet``); 0 for remote paths, which are not listed."""
+    files or folders, with or without ``.parquet``); 0 if unknown, as for remote paths."""
     if "://" in path and not path.startswith("file:"):
         return 0
     path = path[len("file:"):] if path.startswith("file:") else path
@@ -39,6 +39,8 @@ def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 128 *
     * Shuffle partitions: one per ``target_partition_bytes`` of input, at least twice the cores;
       adaptive execution coalesces small ones and splits skewed ones at run time.
     """
+    if input_bytes <= 0:  # unknown: Spark's own defaults
+        return {"spark.sql.adaptive.enabled": "true", "spark.sql.session.timeZone": "UTC"}
     per_core = max(1, input_bytes // max(1, 2 * cores))
     split = max(1 * MB, min(target_partition_bytes, per_core))
     shuffle = min(200_000, max(2 * cores, input_bytes // target_partition_bytes))

@@ -33,14 +33,14 @@ def _q(path: str) -> str:
 
 def ensure_star_tables(spark: SparkSession, namespace: str, root: str) -> None:
     """Create the namespace and the star tables with declared types if they do not exist, and
-    seed the limits table with the six pollutant rows when it is new."""
+    seed the limits table with the six pollutant rows when it is empty."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{_q(root)}'")
     existing = {t.name for t in spark.catalog.listTables(namespace)}
     for name, ddl in STAR_DDL.items():
         if name not in existing:
             location = os.path.join(root, name)
             spark.sql(f"CREATE TABLE {namespace}.{name} ({ddl}) USING parquet LOCATION '{_q(location)}'")
-    if "pollutant_thresholds" not in existing:
+    if spark.table(f"{namespace}.pollutant_thresholds").isEmpty():
         seed = threshold_seed(spark)
         seed.write.insertInto(f"{namespace}.pollutant_thresholds", overwrite=True)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SENSOR = "struct<id:bigint,name:string,parameter:struct<id:int,name:string,units:string,display_name:string>>"
@@ -57,7 +58,13 @@ def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name])
+    try:
+        return reader.parquet(table_path(data_dir, name))
+    except AnalysisException as error:  # a remote folder can't be looked up beforehand
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet(os.path.join(data_dir, name))
 
 
 class Tables:

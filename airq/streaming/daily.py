@@ -4,18 +4,16 @@ Readings arrive as files in any order and any number of batches, including late
 long before earlier rows, so no watermark can ever close a day. Each micro-batch therefore:
 
 1. sums its plausible readings per station, pollutant and day (thousandths and counts) and writes
-   those partial sums, partitioned by month, to its own folder ``batch=<id>`` below the state
-   folder in the checkpoint location; a replayed batch rewrites the same folder, so it is never
+   those partial sums by month to its own folders ``month=<month>/batch=<id>`` below the state
+   folder in the checkpoint location; a replayed batch rewrites the same folders, so it is never
    counted twice;
 2. recomputes the city-day rows of only the months it touched, from the partial sums of every
    batch for those months (the month partitions are pruned, other months are not read);
 3. replaces exactly those month partitions of the published table (dynamic partition overwrite).
 
 The state grows with station-days, not with readings, and no per-key station list is kept: a
-day's reporting stations are counted from the partial sums when the day is recomputed. Every
-``compact_every`` batches the partial sums so far are folded into one folder that starts a new
-generation (``gen=<id>``); each batch reads only the current generation, so the folders a batch
-lists stay bounded however long the stream runs. The
+day's reporting stations are counted, and their cities looked up, when the day is recomputed, so
+readings may arrive before their station is listed. The
 published table always equals the batch result over every reading processed so far, and the
 stream's own checkpoint records which input files have been processed, so a restart resumes
 without losing or repeating input.
@@ -32,13 +30,11 @@ from pyspark.sql import functions as F
 from airq.functions.decimals import rounded_mean
 from airq.functions.severity import month_label
 from airq.operators.daily import classify_daily, sanity_cap, station_day_totals
-from airq.operators.joins import join_dimension
 from airq.sources.tables import SCHEMAS
 
 PARTIAL_SCHEMA = (
-    "city string, parameter string, date date, location_id bigint, value_milli bigint, readings bigint, month string"
+    "parameter string, date date, location_id bigint, value_milli bigint, readings bigint, month string, batch bigint"
 )
-GEN_SCHEMA = PARTIAL_SCHEMA.replace(", month string", ", batch bigint, month string")
 DAILY_COLUMNS = ["city", "parameter", "date", "avg_value", "stations_reporting"]
 CLASSIFIED_SCHEMA = (
     "city string, parameter string, avg_value decimal(12,2), stations_reporting bigint, who_limit decimal(10,3), "
@@ -59,11 +55,10 @@ def read_measurement_stream(spark: SparkSession, source: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def station_partials(readings: DataFrame, locations: DataFrame, caps: dict[str, Decimal] | None = None) -> DataFrame:
-    """Per station, pollutant and day of ``readings``: the city, the sum of plausible values in
-    thousandths and their count."""
-    per_station = station_day_totals(sanity_cap(readings, caps))
-    return join_dimension(per_station, locations.select("location_id", "city"), "location_id")
+def station_partials(readings: DataFrame, caps: dict[str, Decimal] | None = None) -> DataFrame:
+    """Per station, pollutant and day of ``readings``: the sum of plausible values in thousandths
+    and their count."""
+    return station_day_totals(sanity_cap(readings, caps))
 
 
 def days_from_partials(partials: DataFrame) -> DataFrame:
@@ -83,30 +78,18 @@ def days_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _publisher(spark: SparkSession, locations: DataFrame, thresholds: DataFrame | None, state_dir: str, output: str,
-               compact_every: int):
+def _publisher(spark: SparkSession, locations: DataFrame, thresholds: DataFrame | None, state_dir: str, output: str):
     partial_root = os.path.join(state_dir, "partials")
 
-    def generation_dir(batch_id: int) -> str:
-        return os.path.join(partial_root, f"gen={batch_id - batch_id % compact_every}")
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        gen_dir = generation_dir(batch_id)
-        batch_dir = os.path.join(gen_dir, f"batch={batch_id}")
-        partials = station_partials(batch, locations).withColumn("month", month_label(F.col("date")))
-        if batch_id > 0 and batch_id % compact_every == 0:
-            # Start a new generation: fold every earlier partial sum into this batch's folder, so
-            # later batches list and read one generation only. Earlier generations stay on disk.
-            earlier = spark.read.schema(GEN_SCHEMA).parquet(generation_dir(batch_id - 1)).drop("batch")
-            partials = earlier.unionByName(partials).groupBy("city", "parameter", "date", "location_id", "month").agg(
-                F.sum("value_milli").alias("value_milli"), F.sum("readings").alias("readings")
-            )
-        # One file per month and city keeps the state folder free of tiny files.
-        partials.repartition("month", "city").write.mode("overwrite").partitionBy("month").parquet(batch_dir)
-        # Months this batch wrote (all months at a generation start, which recomputes them all).
-        touched = spark.read.schema(PARTIAL_SCHEMA).parquet(batch_dir).select("month").distinct()
-        everything = spark.read.schema(GEN_SCHEMA).parquet(gen_dir)
-        relevant = everything.join(F.broadcast(touched), "month", "left_semi")
+        partials = station_partials(batch).withColumns({"month": month_label(F.col("date")), "batch": F.lit(batch_id)})
+        partials.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month", "batch"
+        ).parquet(partial_root)
+        everything = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_root)
+        touched = everything.where(F.col("batch") == batch_id).select("month").distinct()
+        relevant = everything.join(touched, "month", "left_semi")
+        relevant = relevant.join(locations.select("location_id", "city"), "location_id")
         days = days_from_partials(relevant)
         if thresholds is not None:
             days = classify_daily(days, thresholds)
@@ -126,21 +109,20 @@ def _start(spark: SparkSession, source: str, publish, checkpoint: str, available
 
 def start_city_daily_avg(spark: SparkSession, source: str, locations: DataFrame, checkpoint: str, output: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                         name_filter: str | None = None, compact_every: int = 100):
+                         name_filter: str | None = None):
     """Start the stream that keeps ``output`` equal to the city daily averages of every reading
     that has arrived under ``source``; progress and partial sums live under ``checkpoint``."""
-    publish = _publisher(spark, locations, None, os.path.join(checkpoint, "state"), output, compact_every)
+    publish = _publisher(spark, locations, None, os.path.join(checkpoint, "state"), output)
     return _start(spark, source, publish, checkpoint, available_now, max_files_per_trigger, name_filter)
 
 
 def start_breach_alerts(spark: SparkSession, source: str, locations: DataFrame, thresholds: DataFrame,
                         checkpoint: str, output: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, name_filter: str | None = None,
-                        compact_every: int = 100):
+                        max_files_per_trigger: int | None = None, name_filter: str | None = None):
     """Start the stream that keeps ``output`` equal to the classified city-day rows, from which
     ``read_breach_alerts`` takes the days above the WHO limit. A day whose average falls back to
     the limit is reclassified in place, so it leaves the alerts."""
-    publish = _publisher(spark, locations, thresholds, os.path.join(checkpoint, "state"), output, compact_every)
+    publish = _publisher(spark, locations, thresholds, os.path.join(checkpoint, "state"), output)
     return _start(spark, source, publish, checkpoint, available_now, max_files_per_trigger, name_filter)
 
 

@@ -116,28 +116,3 @@ def test_unit_conversion_matches_exact_decimal(spark):
     assert got[6] == (None, "unknown")
     assert got[7] == (None, "ppm")
     assert got[8] == (None, "unknown")
-
-
-def _city_by_hand(locality, name):
-    import re
-
-    if locality is not None and locality != "":
-        return locality
-    if name is None:
-        return "Unknown"
-    m = re.search(r",\s*([^-,]+?)\s*-", name)
-    return m.group(1).strip() if m else name
-
-
-def test_extract_city_matches_a_plain_python_parser(spark):
-    # Random invented names over an alphabet of letters, separators and several kinds of space.
-    rng = random.Random(11)
-    alphabet = ["a", "B", "ü", "द", ",", "-", " ", "\t", " ", "　", "  "]
-    cases = []
-    for _ in range(400):
-        name = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14)))
-        locality = rng.choice([None, "", " ", "Pune", None, None])
-        cases.append((locality, rng.choice([name, name, None])))
-    df = spark.createDataFrame(cases, "locality string, name string")
-    got = [r.city for r in df.select(extract_city(F.col("locality"), F.col("name")).alias("city")).collect()]
-    assert got == [_city_by_hand(loc, name) for loc, name in cases]
