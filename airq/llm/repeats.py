@@ -22,7 +22,7 @@ from airq.llm.texts import map_rows, text_bytes, written
 from airq.llm.words import mixed
 
 GRAM = 64
-BLOCK = 500_000
+BLOCK = 120_000  # bytes of text hashed together; their hashes fit a core's cache
 SEGMENTS = 64
 JOINED = 2_000_000  # bytes of stretches that are searched together
 APART = np.frombuffer(b"\xff", np.uint8)  # occurs in no UTF-8 text
@@ -128,13 +128,14 @@ def _shared_stretches(length: int, shared, bits_log2: int):
             bits, held = shared.value, {}
             docs, checks = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for row, texts in _text_blocks(batch, 2):
-                text, start, end, least, _ = stretches(texts, length)
+                text, start, end, least, twice = stretches(texts, length)
                 place = (least >> np.uint64(64 - bits_log2)).astype(np.int64)
                 some = np.flatnonzero(bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
-                for i, a, b, h in zip(text[some].tolist(), start[some].tolist(), end[some].tolist(), least[some].view(np.int64).tolist()):
+                for i, a, b, h, t in zip(*(x[some].tolist() for x in (text, start, end, least.view(np.int64), twice))):
                     at = {"doc_id": docs[row + i], "check": checks[row + i], "start": a}
-                    held.setdefault((h, texts[i][a:b]), []).append(at)
-            yield {"hash": [h for h, _ in held], "stretch": [s for _, s in held], "places": list(held.values())}
+                    held.setdefault((h, t, texts[i][a:b]), []).append(at)
+            hashes, doubled, parts = zip(*held) if held else ((), (), ())
+            yield {"hash": hashes, "twice": doubled, "stretch": parts, "places": list(held.values())}
 
     return found
 
@@ -166,12 +167,14 @@ def _repeated_spans(length: int):
     def spans(batches):
         fresh = lambda: {"doc_id": [], "check": [], "start": [], "end": []}
         out, waiting, size = fresh(), [], 0
-        last, same = None, {}
+        last, same, doubled = None, {}, False
 
         def close() -> None:
             nonlocal waiting, size
             several = len(same) > 1
             for stretch, places in same.items():
+                if not (several or doubled or len(places) > 1):
+                    continue  # alone with its hash, which the filter let through by chance
                 if len(places) > 1 and not several:
                     report(np.arange(len(stretch) - length + 1), places, out)
                 else:  # equal stretches enter the search twice, as one copy can't repeat itself
@@ -183,10 +186,11 @@ def _repeated_spans(length: int):
                 waiting, size = [], 0
 
         for batch in batches:
-            for h, stretch, places in zip(*(batch.column(i) for i in range(3))):
+            for h, twice, stretch, places in zip(*(batch.column(i) for i in range(4))):
                 if h.as_py() != last:
                     close()
-                    last = h.as_py()
+                    last, doubled = h.as_py(), False
+                doubled |= twice.as_py()
                 same.setdefault(stretch.as_py(), []).extend(places.as_py())
             yield out
             out = fresh()
@@ -232,11 +236,11 @@ def remove_repeats(
         .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"),
         "repeat-hashes",
     )
-    bits_log2 = min(most_bits_log2, max(20, (16 * shared.count()).bit_length()))
+    bits_log2 = min(most_bits_log2, max(20, (64 * shared.count()).bit_length()))
     bits = spark.sparkContext.broadcast(_filter_bits(shared, bits_log2))
     place = "struct<doc_id:long,check:long,start:int>"
     found = map_rows(
-        rows, _shared_stretches(length, bits, bits_log2), f"hash long, stretch binary, places array<{place}>"
+        rows, _shared_stretches(length, bits, bits_log2), f"hash long, twice boolean, stretch binary, places array<{place}>"
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = map_rows(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SMALL = 24  # rows up to which an interval is extended row by row
+SMALL = 300  # rows up to which an interval is extended row by row
 
 
 def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
