@@ -289,3 +289,37 @@ def unit_converted_readings(measurements: DataFrame, thresholds: DataFrame, poll
         F.col("limit_unit").alias("converted_unit"),
         method.alias("conversion"),
     )
+
+
+def station_drift(measurements: DataFrame, locations: DataFrame, monthly: DataFrame,
+                  factor: Decimal = Decimal("1.25"), min_months: int = 3) -> DataFrame:
+    """Runs of at least ``min_months`` calendar months in which a station's mean of a pollutant
+    stays above ``factor`` times its city's monthly mean ('high'), or the city's above ``factor``
+    times the station's ('low'): the mark of a sensor that drifts.
+
+    Means are compared as sums against counts, which is exact. Readings are summed per station
+    and month before the join, so windows hold one row per month of a station.
+    """
+    means = sanity_cap(measurements).groupBy("location_id", "parameter", month_label(F.col("date")).alias("month")).agg(
+        F.sum("value").alias("total"), F.count(F.lit(1)).cast("decimal(12,0)").alias("readings")
+    )
+    stations = locations.select("location_id", "location_name", "city")
+    months = means.join(stations, "location_id").join(
+        monthly.select("city", "parameter", "month", F.col("monthly_avg").alias("city_mean")), ["city", "parameter", "month"]
+    )
+    times = F.lit(factor)
+    in_city = F.col("city_mean") * F.col("readings")
+    direction = F.when(F.col("total") > times * in_city, "high").when(times * F.col("total") < in_city, "low")
+    off = months.where("city_mean > 0").withColumn("direction", direction).where("direction IS NOT NULL")
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    order = Window.partitionBy("location_id", "parameter", "direction").orderBy("month")
+    ratio = F.col("total").cast("double") / F.col("readings").cast("double") / F.col("city_mean").cast("double")
+    runs = off.withColumn("run", number - F.row_number().over(order)).groupBy(
+        "location_id", "location_name", "city", "parameter", "direction", "run"
+    ).agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.max_by(ratio, F.col("month")).alias("last_ratio"),
+    )
+    return runs.where(F.col("months") >= min_months).drop("run")

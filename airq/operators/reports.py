@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.config import POLLUTANTS, WEEKDAYS
+from airq.config import POLLUTANTS, SEVERE_TIER, SEVERITY_TIERS, WEEKDAYS
 from airq.functions.decimals import mean_of, rounded_mean, rounded_percent
 from airq.functions.severity import day_type, month_label, weekday_name, weekday_position
 from airq.functions.text import equals_ignore_case
@@ -329,3 +329,49 @@ def season_profile(aqi: DataFrame, seasons: dict[str, tuple[int, ...]] | None =
         mean_of(F.col("avg_value"), 2, 2).alias("mean_value"),
         F.sum("breaches_who_limit").cast("long").alias("days_breached_who"),
     ).withColumn("pct_days_breached", rounded_percent(F.col("days_breached_who"), F.col("days")))
+
+
+def city_daily_overall_tier(aqi: DataFrame) -> DataFrame:
+    """Each city's worst severity tier of the day, and the pollutant that sets it: of those in
+    the tier the one furthest above its CPCB limit, the first by name on ties. Pollutants
+    without a limit come last."""
+    tiers = F.array(*[F.lit(label) for _, label in SEVERITY_TIERS], F.lit(SEVERE_TIER))
+    multiple = F.when(F.col("cpcb_limit") != 0, F.col("avg_value") / F.col("cpcb_limit"))
+    order = F.struct(-F.array_position(tiers, F.col("aqi_category")), multiple.isNull(), -multiple, F.col("parameter"))
+    worst = aqi.groupBy("city", "date").agg(F.min_by(F.struct("aqi_category", "parameter", "avg_value"), order).alias("w"))
+    return worst.select("city", "date", "w.aqi_category", "w.parameter", "w.avg_value")
+
+
+def next_day_forecast(daily: DataFrame, recent_days: int = 28, min_days: int = 60, tested_days: int = 28) -> DataFrame:
+    """Forecast the daily average after each city and pollutant's latest day, with its error.
+
+    The forecast is the median of the last ``recent_days`` daily averages, which single faulty days
+    hardly move. Its mean error over the last ``tested_days`` rows, each forecast from earlier rows only,
+    stands beside that of repeating the row before. Series of fewer than ``min_days`` rows are
+    left out. A series has one row per day, which bounds its window.
+    """
+    series = Window.partitionBy("city", "parameter")
+    by_day = series.orderBy("date")
+    value = F.col("avg_value").cast("double")
+
+    def median_of(first: int, last: int) -> Column:
+        ordered = F.sort_array(F.collect_list(value).over(by_day.rowsBetween(first, last)))
+        upper = F.floor(F.size(ordered) / 2).cast("int")
+        lower = F.floor((F.size(ordered) - 1) / 2).cast("int")
+        return F.when(F.size(ordered) > 0, (F.get(ordered, lower) + F.get(ordered, upper)) / 2)
+
+    rows = daily.select(
+        "city", "parameter", "date", value.alias("value"),
+        F.lag(value).over(by_day).alias("before"),
+        median_of(-recent_days, -1).alias("expected"),
+        median_of(1 - recent_days, 0).alias("next"),
+        (F.count(F.lit(1)).over(series) - F.row_number().over(by_day)).alias("later_rows"),
+    )
+    tested = F.col("later_rows") < tested_days
+    return rows.groupBy("city", "parameter").agg(
+        F.date_add(F.max("date"), 1).alias("forecast_date"),
+        F.max_by("next", "date").alias("forecast"),
+        F.avg(F.when(tested, F.abs(F.col("value") - F.col("expected")))).alias("model_error"),
+        F.avg(F.when(tested, F.abs(F.col("value") - F.col("before")))).alias("naive_error"),
+        F.count(F.lit(1)).alias("days"),
+    ).where(F.col("days") >= min_days).drop("days")

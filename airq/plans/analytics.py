@@ -169,3 +169,19 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     base = views.register_base_tables(spark, paths, prefix="airq_base_")
     views.publish_views(spark, base["measurements"], base["locations"], base["pollutant_thresholds"])
     return views.view_row_counts(spark)
+
+
+def city_daily_overall_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst severity tier of each city and day with the pollutant that sets it."""
+    return reports.city_daily_overall_tier(_aqi(spark, data_dir))
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily average of the day after each series' latest, with its past error."""
+    return reports.next_day_forecast(city_daily_avg(spark, data_dir))
+
+
+def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that stay well above or below their city's monthly mean for months."""
+    t = Tables(spark, data_dir)
+    return quality.station_drift(t.measurements, t.locations, _monthly(spark, data_dir))

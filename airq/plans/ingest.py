@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airq.operators import catalog, readings, responses
 from airq.operators.ingest import daily_readings
-from airq.sources import star
+from airq.sources import files, star
 from airq.sources.tables import Tables
 from airq.sources.workspace import new_run_dir
 
@@ -172,6 +172,13 @@ def daily_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Readings file and star load ---------------------------------------------------------------------
 
+def readings_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings written as the CSV file that ingest appends to, and read back from it."""
+    path = os.path.join(new_run_dir(spark, "readings-file"), "readings")
+    files.append_readings_csv(Tables(spark, data_dir).raw_readings, path)
+    return files.read_readings_csv(spark, path)
+
+
 def repeated_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines repeating an earlier line's content."""
     return readings.repeated_raw_lines(Tables(spark, data_dir).raw_readings)
