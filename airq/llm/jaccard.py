@@ -24,6 +24,7 @@ COUNTERS_LOG2 = 28
 SEGMENTS_LOG2 = 6
 CLASSES_LOG2 = 20
 BINS = 64
+NEIGHBOURS = 8  # entries that follow in a list and are compared before groups are known
 ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("label", "<i8"), ("size", "<i4"), ("at", "<i4"), ("bins", "u1", BINS)])
 
 
@@ -159,9 +160,10 @@ def _candidates(percent: int, settled: bool, chunk: int = 200_000):
         n = len(entries)
         shingle = entries["shingle"]
         if not settled:
-            left = np.flatnonzero(shingle[1:] == shingle[:-1])
-            for at in range(0, len(left), chunk):
-                yield entries[left[at : at + chunk]], entries[left[at : at + chunk] + 1]
+            for apart in range(1, NEIGHBOURS + 1):
+                left = np.flatnonzero(shingle[apart:] == shingle[:-apart])
+                for at in range(0, len(left), chunk):
+                    yield entries[left[at : at + chunk]], entries[left[at : at + chunk] + apart]
             return
         # Behind the entries of its own group, each entry meets the rest of the list.
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
