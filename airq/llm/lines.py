@@ -14,33 +14,38 @@ from pyspark.sql import functions as F
 from airq.llm.texts import written
 
 
-def _full_lines(text: Column, long_line: int) -> Column:
-    """Hash and place of each line that isn't blank, and whether it has ``long_line`` words or more."""
+def _full_lines(text: Column) -> Column:
+    """Hash, place and number of words of each line that isn't blank."""
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     hashed = F.transform(trimmed, lambda line, i: F.struct(
-        F.xxhash64(line).alias("hash"), F.when(line != "", i).alias("at"), (spaces(line) >= long_line - 1).alias("long")
+        F.xxhash64(line).alias("hash"), F.when(line != "", i).alias("at"), (spaces(line) + 1).alias("words")
     ))
     return F.filter(hashed, lambda line: line["at"].isNotNull())
 
 
-def _runs(lines: str, run: int) -> Column:
+def _runs(lines: str, run: int, long_line: int) -> Column:
     """The runs of a document as (fingerprint, hash, first, last): each window of ``run`` lines,
-    and each long line by itself."""
-    count = F.greatest(F.size(lines) - run + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(lines, k + 1, count).alias(f"l{k}") for k in range(run)))
+    and each of fewer lines that has ``long_line`` words."""
 
-    def window(held: Column) -> Column:
-        hashes = [held[f"l{k}"]["hash"] for k in range(run)]
-        return F.struct(
-            (F.least(*hashes) if run > 1 else hashes[0]).alias("fingerprint"), F.xxhash64(*hashes).alias("hash"),
-            held["l0"]["at"].alias("first"), held[f"l{run - 1}"]["at"].alias("last"),
-        )
+    def windows(size: int) -> Column:
+        count = F.greatest(F.size(lines) - size + 1, F.lit(0))
+        held = F.arrays_zip(*(F.slice(lines, k + 1, count).alias(f"l{k}") for k in range(size)))
+        if size < run:
+            held = F.filter(held, lambda w: sum((w[f"l{k}"]["words"] for k in range(1, size)), w["l0"]["words"]) >= long_line)
+        return F.transform(held, window(size))
 
-    alone = F.transform(F.filter(lines, lambda line: line["long"]), lambda line: F.struct(
-        line["hash"].alias("fingerprint"), line["hash"].alias("hash"), line["at"].alias("first"), line["at"].alias("last"),
-    ))
-    return F.concat(F.transform(windows, window), alone)
+    def window(size: int):
+        def found(held: Column) -> Column:
+            hashes = [held[f"l{k}"]["hash"] for k in range(size)]
+            return F.struct(
+                (F.least(*hashes) if size > 1 else hashes[0]).alias("fingerprint"), F.xxhash64(*hashes).alias("hash"),
+                held["l0"]["at"].alias("first"), held[f"l{size - 1}"]["at"].alias("last"),
+            )
+
+        return found
+
+    return F.concat(*(windows(size) for size in range(1, run + 1)))
 
 
 def drop_repeated_lines(
@@ -49,8 +54,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` without the later occurrences of repeated runs of lines, and how many lines went.
 
-    A run is ``run`` consecutive lines, blank ones between them not counted, or a single line of
-    ``long_line`` words; longer repeats are covered by overlapping runs. Lines compare without the
+    A run is ``run`` consecutive lines, blank ones between them not counted, or fewer lines with
+    ``long_line`` words together, so a repeat of that many words goes however it is broken into
+    lines; longer repeats are covered by overlapping runs. Lines compare without the
     space around them. The occurrence with the smallest key, then nearest the top, stays. NULL
     texts stay NULL and empty ones empty. Rows with equal key and text are one document and get
     the same result; other columns pass through, except that one named ``removed`` is replaced.
@@ -58,8 +64,8 @@ def drop_repeated_lines(
     names = [name for name in docs.columns if name != removed]
     identity = F.struct(F.col(key).alias("key"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("digest"))
     runs = written(
-        docs.select(identity.alias("doc"), _full_lines(F.col(text), long_line).alias("lines"))
-        .select("doc", F.explode(_runs("lines", run)).alias("run"))
+        docs.select(identity.alias("doc"), _full_lines(F.col(text)).alias("lines"))
+        .select("doc", F.explode(_runs("lines", run, long_line)).alias("run"))
         .select("doc", "run.*"),
         "line-runs",
     )
@@ -77,10 +83,10 @@ def drop_repeated_lines(
         .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone"))
         .select(F.col("doc.key").alias("gone_key"), F.col("doc.digest").alias("gone_digest"), "gone")
     )
-    source = docs.select(identity.alias("doc"), F.struct(*names).alias("row"), F.split(F.col(text), "\n").alias("lines"))
+    source = docs.select(identity.alias("doc"), F.struct(*names).alias("row"))
     joined = source.join(
         gone, F.col("doc.key").eqNullSafe(F.col("gone_key")) & (F.col("doc.digest") == F.col("gone_digest")), "left"
-    )
+    ).select("row", "gone", F.split(F.col(f"row.{text}"), "\n").alias("lines"))  # after the join, which moves texts once
     rest = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), F.col(f"row.{text}")).otherwise(
         F.array_join(F.transform(rest, lambda i: F.get("lines", i)), "\n")

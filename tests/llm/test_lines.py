@@ -6,12 +6,14 @@ from airq.llm.lines import drop_repeated_lines
 
 
 def brute(docs, run, long_line):
-    """Kept text by document: later occurrences of a run of full lines, or of one long line, go."""
+    """Kept text by document: later occurrences of a run of full lines, or of fewer with many words, go."""
     seen, gone = set(), {i: set() for i, _ in docs}
     for i, text in docs:
         full = [(n, line.strip(" ")) for n, line in enumerate((text or "").split("\n")) if line.strip(" ")]
         runs = [full[k : k + run] for k in range(len(full) - run + 1)]
-        runs += [[line] for line in full if line[1].count(" ") >= long_line - 1]
+        for size in range(1, run):
+            fewer = [full[k : k + size] for k in range(len(full) - size + 1)]
+            runs += [held for held in fewer if sum(line.count(" ") + 1 for _, line in held) >= long_line]
         for held in sorted(runs, key=lambda r: r[0][0]):
             key = tuple(line for _, line in held)
             if key in seen:
@@ -38,6 +40,14 @@ def test_long_runs_and_passages_go_once(make_docs, prose):
     assert out == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("x\ny", 7)}
 
 
+def test_long_passage_on_two_lines_goes(make_docs, prose):
+    passage = f"{prose(30, 1)}\n\n{prose(25, 2)}"
+    short = f"{prose(20, 3)}\n{prose(20, 4)}"
+    texts = [f"{passage}\nown\n{short}", f"{short}\nother\n{passage}"]
+    out = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in drop_repeated_lines(make_docs(texts)).collect()}
+    assert out == {0: (texts[0], 0), 1: (f"{short}\nother", 3)}
+
+
 def test_odd_rows(odd_docs):
     out = drop_repeated_lines(odd_docs.withColumnRenamed("lang", "n_removed_lines"))
     rows = out.collect()
