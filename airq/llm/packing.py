@@ -5,6 +5,7 @@ after window, and gives each its share of the window; the fraction of a token th
 not be given is its deficit and is carried into the next window. What a queue has been given after
 k windows is therefore its share of k windows, rounded down, which any task can work out for
 itself: documents are placed where they lie, and deficits carry across partitions as well.
+Small sources share a queue, in which each is spread from end to end.
 """
 
 from __future__ import annotations
@@ -93,14 +94,16 @@ def _encoded(definition, queues):
     def encoded(batches):
         encoder, part, given = Encoder(definition.value), TaskContext.get().partitionId(), {}
         for batch in batches:
-            out = {"doc_id": batch.column(0), "part": [part] * len(batch), "queue": [], "start": [], "ids": []}
-            for source, text in zip(batch.column(1), batch.column(2)):
-                queue = queues.get(source.as_py(), OTHER)
+            out = {"doc_id": batch.column(0), "part": [part] * len(batch), "queue": [], "small": [], "start": [], "ids": []}
+            for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+                queue = queues.get(source, OTHER)
+                small = "" if queue != OTHER or source is None else f"={source}"
                 ids = encoder(text.as_py()) + END
                 out["queue"].append(queue)
-                out["start"].append(given.get(queue, 0))
+                out["small"].append(small)
+                out["start"].append(given.get((queue, small), 0))
                 out["ids"].append(ids)
-                given[queue] = given.get(queue, 0) + len(ids) // 4
+                given[queue, small] = given.get((queue, small), 0) + len(ids) // 4
             yield out
 
     return encoded
@@ -121,6 +124,29 @@ def _placed(layout):
     return placed
 
 
+def _spread(tokens: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Start in the shared queue of each document of a small source (small, part, start).
+
+    Documents are ordered by the share of their source's tokens that lies before them. A point
+    inside the document counts, the same for all of a source, so that sources of a few documents
+    don't meet at the front."""
+    point = F.pmod(F.xxhash64("small"), F.lit(1 << 20)) / (1 << 20)
+    ordered = ["at", "small", "part", "start"]
+    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = written(
+        tokens.select("small", "part", "start", (F.length("ids") / 4).cast("long").alias("n"))
+        .join(offsets.where(F.col("queue") == OTHER), ["small", "part"])
+        .select("small", "part", "start", "n", ((F.col("before") + F.col("start") + point * F.col("n")) / F.col("total")).alias("at"))
+        .repartitionByRange(parts, *ordered).withColumn("range", F.spark_partition_id()),
+        "packing-ranges",
+    )
+    earlier = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = ranges.groupBy("range").agg(F.sum("n").alias("n"))  # a row for each range
+    firsts = sums.select("range", earlier(Window.orderBy("range")).alias("first"))
+    inside = ranges.withColumn("inside", earlier(Window.partitionBy("range").orderBy(*ordered)))
+    return inside.join(F.broadcast(firsts), "range").select("small", "part", "start", (F.col("first") + F.col("inside")).alias("place"))
+
+
 def pack_sequences(
     docs: DataFrame, length: int = 1024, window: int = 65_536, mixture: dict[str, float] | None = None,
     vocabulary: str | None = None, text: str = "text", source: str = "source", key: str = "doc_id",
@@ -130,7 +156,8 @@ def pack_sequences(
 
     Each ``window`` of tokens holds the sources in the proportions of the corpus, or of
     ``mixture`` (weight by source) for as long as the weighted sources last. Sources with fewer
-    than one row in 1,000 share a queue, as do rows without source. A document ends with id 0, so
+    than one row in 1,000 share a queue, as do rows without source; it holds each of them in
+    proportion, whatever the order of the rows. A document ends with id 0, so
     NULL and empty texts are one token long; repeated rows are packed as often as they occur.
     """
     spark = docs.sparkSession
@@ -141,19 +168,25 @@ def pack_sequences(
     queues = {name: i for i, name in enumerate(sorted(named | set(mixture or ())), OTHER + 1)}
     tokens = written(
         map_rows(rows, _encoded(shared_ranks(spark, vocabulary), queues),
-                 "doc_id long, part int, queue int, start long, ids binary"),
+                 "doc_id long, part int, queue int, small string, start long, ids binary"),
         "packing-tokens",
     )
     size = F.sum(F.length("ids") / 4).cast("long")
-    parts = written(tokens.groupBy("queue", "part").agg(size.alias("n")), "packing-parts")
+    parts = written(tokens.groupBy("queue", "small", "part").agg(size.alias("n")), "packing-parts")
     totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
     weights = [0.0] + [float(mixture.get(name, 0)) for name in queues] if mixture else None
     layout = Layout([totals.get(q, 0) for q in range(len(queues) + 1)], weights, window, length)
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    source_parts = Window.partitionBy("queue", "small")
+    earlier = source_parts.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = written(
-        parts.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "packing-offsets"
+        parts.select("queue", "small", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(source_parts).alias("total")),
+        "packing-offsets",
     )
-    located = tokens.join(offsets, ["queue", "part"]).select("doc_id", "queue", F.col("start") + F.col("before"), "ids")
+    own = tokens.where(F.col("queue") != OTHER).join(offsets.drop("small"), ["queue", "part"])
+    located = own.select("doc_id", "queue", F.col("start") + F.col("before"), "ids")
+    if totals.get(OTHER):
+        small = tokens.where(F.col("queue") == OTHER)
+        located = located.union(small.join(_spread(small, offsets), ["small", "part", "start"]).select("doc_id", "queue", "place", "ids"))
     return map_rows(
         located, _placed(spark.sparkContext.broadcast(layout)),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",

@@ -61,6 +61,22 @@ def test_mixture_holds_until_a_source_is_used_up():
     assert max(places[1]) < 8000 <= max(places[2]) and min(places[0]) >= 13000
 
 
+@pytest.mark.parametrize("each", [1, 2])
+def test_small_sources_are_mixed(spark, each):
+    """Sources that lie together in the table are spread over all windows, even with a row each."""
+    rows = [(i, "some words " * 20, f"s{i // each}") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    if each == 1:  # a large source, so that one row in 1,000 is more than one row
+        docs = docs.union(spark.range(2400, 2500).selectExpr("id", "'x'", "'large'"))
+    pieces = pack_sequences(docs, length=128, window=4096).collect()
+    ends = max(r["sequence_id"] for r in pieces) + 1
+    for quarter in range(4):
+        held = [r for r in pieces if r["sequence_id"] * 4 // ends == quarter and r["doc_id"] < 2400]
+        assert 0.4 < sum(r["length"] for r in held if r["doc_id"] < 1200) / sum(r["length"] for r in held) < 0.6
+    given = sorted((r["sequence_id"] * 128 + r["offset"], r["length"]) for r in pieces)
+    assert all(a + n == b for (a, n), (b, _) in zip(given, given[1:]))
+
+
 def test_odd_rows(odd_docs, encode):
     rows = pack_sequences(odd_docs.withColumnRenamed("lang", "ids")).collect()
     sizes = Counter()
