@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,18 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
+_MAIN_TAG = re.compile(r"<(?:article|main)[\s/>]", re.I)
+
+
+def _names(attributes: str) -> set[str]:
+    """Words in the class, id and role of an element."""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+    return set(re.split(r"[^a-z]+", names))
+
+
+@cache
+def _raw_end(name: str) -> re.Pattern:
+    return re.compile(rf"</{re.escape(name)}\s*>", re.I)
 
 
 def _is_around(tag: str, attributes: str) -> bool:
@@ -41,17 +55,55 @@ def _is_around(tag: str, attributes: str) -> bool:
         return True
     if tag in MAIN or tag in ("html", "body") or not attributes.strip():
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not AROUND_NAMES.isdisjoint(_names(attributes))
+
+
+def _around_main(page: str) -> set[int]:
+    """Where the elements start that hold an article or main element. Articles of reader comments
+    don't count once another has begun."""
+    found: set[int] = set()
+    held: list[tuple[str, int]] = []
+    counts: Counter[str] = Counter()
+    at, begun = 0, False
+    while tag := _TAG.search(page, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in RAW and not tag[1]:
+            end = _raw_end(name).search(page, at)
+            at = end.end() if end else len(page)
+        elif tag[1]:
+            while counts[name]:  # what is still open inside ends as well
+                last = held.pop()[0]
+                counts[last] -= 1
+                if last == name:
+                    break
+        elif name and name != "p" and name not in VOID and not tag[3].endswith("/"):
+            if name in MAIN and not (begun and _names(tag[3]) & {"comment", "comments"}):
+                begun = True
+                for _, start in reversed(held):
+                    if start in found:
+                        break
+                    found.add(start)
+            held.append((name, tag.start()))
+            counts[name] += 1
+    return found
 
 
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The blocks of a page in order as (text, inside an article or main element); parts around
-    the content are empty lines."""
+    the content are empty lines. A part that only its names mark is left out if it holds no article."""
     lines: list[tuple[str, bool]] = []
     piece: list[str] = []
     main = 0
     at, skipped, depth, nested = 0, "", 0, 0
+    holders: set[int] | None = None
+
+    def around() -> bool:
+        nonlocal holders
+        if name in AROUND or not _is_around(name, tag[3]):
+            return name in AROUND
+        if holders is None:
+            holders = _around_main(page) if _MAIN_TAG.search(page) else set()
+        return tag.start() not in holders
 
     def close() -> None:
         text = " ".join(html.unescape("".join(piece)).split())
@@ -69,7 +121,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         if not name:
             continue
         if name in RAW and not closes:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = _raw_end(name).search(page, at)
             at = end.end() if end else len(page)
             continue
         if skipped:
@@ -84,14 +136,14 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             lines.append(("", main > 0))
             if not leaves:
                 continue
-        if name in INLINE and (closes or name in VOID or not _is_around(name, tag[3])):
+        if name in INLINE and (closes or name in VOID or not around()):
             if name == "br":
                 piece.append(" ")
             continue
         close()
         if closes:
             main -= name in MAIN and main > 0
-        elif name not in VOID and not tag[3].endswith("/") and _is_around(name, tag[3]):
+        elif name not in VOID and not tag[3].endswith("/") and around():
             skipped, depth = name, 1
         else:
             main += name in MAIN

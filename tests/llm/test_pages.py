@@ -20,6 +20,15 @@ def test_unmarked_pages_keep_text_between_surge_and_dive():
     assert main_text(page).split("\n") == [("word " * 30 + str(i)) for i in range(4)]
 
 
+def test_article_in_a_part_with_a_telling_name():
+    text = "<div class=sidebar>Links</div><article><p>One<div class=share>Tell</div><p>Two</article>"
+    assert main_text(f'<div class="layout with-sidebar">{text}</div><div class="ad">Buy</div>') == "One\nTwo"
+    assert main_text(f'<div id="page" class="header-fixed"><section class="search">{text}</section></div>') == "One\nTwo"
+    # A made-up reader comment that is marked up as an article of its own.
+    assert main_text(f'{text}<div id="comments"><article class="comment-body">First!</article></div>') == "One\nTwo"
+    assert main_text("<article>a<div class=ad>b</article><article>c</article>") == "a\nc"
+
+
 def test_broken_markup():
     assert main_text("<article><p>a<aside>b</article><p>c") == "a"
     assert main_text("<article>a<!-- b") == "a"
