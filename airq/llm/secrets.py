@@ -26,7 +26,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+HEX_EITHER = re.compile(r"[0-9a-fA-F]{24,}")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END \1-----")
+ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")  # line breaks and slashes as quoted strings write them
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,})\.([A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]{16,}")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 
@@ -86,7 +88,7 @@ def is_token_header(text: str) -> bool:
     """A JSON object that names a signing algorithm."""
     try:
         header = json.loads(_decode(text))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
@@ -98,23 +100,26 @@ def find_secrets(text: str) -> list[dict]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if m[0].startswith("30") and is_der_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-            found.append(("der", *m.span()))
+    plain = [m.span() for m in HEX.finditer(text)]
+    found += [("hex", *span) for span in plain]
+    for start, end in {*plain, *(m.span() for m in HEX_EITHER.finditer(text))}:
+        if text.startswith("30", start) and is_der_key(bytes.fromhex(text[start : end - (end - start) % 2])):
+            found.append(("der", start, end))
     if "-----BEGIN " in text:
         for m in PEM.finditer(text):
-            data = _decode(m[2])
+            data = _decode(ESCAPED.sub("", m[2]))
             if is_der_key(data) or is_ssh_key(data):
                 found.append(("pem", *m.span()))
-    if "." in text and "eyJ" in text:
+    if "." in text:
         found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_token_header(m[1])]
     for m in BASE64.finditer(text):
-        data = _decode(m[0])
+        start, end = m.span()
+        start += text[start] in "nrt" and text.endswith("\\", 0, start)  # the letter of an escaped line break
+        data = _decode(text[start:end])
         if is_der_key(data):
-            found.append(("der", *m.span()))
+            found.append(("der", start, end))
         elif is_ssh_key(data):
-            found.append(("ssh", *m.span()))
+            found.append(("ssh", start, end))
     found.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [{"kind": kind, "start": start, "end": end} for kind, start, end in found]
 
