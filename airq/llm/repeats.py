@@ -4,6 +4,8 @@ All windows of ``length`` bytes that hold the same smallest hash of ``GRAM`` byt
 equal windows have equal smallest hashes. Neighbouring windows with the same one form a stretch of
 text, and stretches are compared only with those of the same hash. There, the Burrows-Wheeler
 transform of the joined stretches shows which windows start more than once (see ``suffixes``).
+Where very many stretches have one hash, as around a passage that much of the corpus quotes, their
+windows are dealt out by a digest of the whole window instead, so no task gets all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ GRAM = 64
 BLOCK = 120_000  # bytes of text hashed together; their hashes fit a core's cache
 SEGMENTS = 64
 JOINED = 2_000_000  # bytes of stretches that are searched together
+CROWDED = 5_000  # stretches with one hash, beyond which their windows are dealt out
 APART = np.frombuffer(b"\xff", np.uint8)  # occurs in no UTF-8 text
 CUT = "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary,kept_sha256:string>"
 _CUT = pa.struct([
@@ -95,7 +98,7 @@ def _hash_counts(length: int):
                 _, _, _, least, twice = stretches(texts, length)
                 found += [least, least[twice]]
             values, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield {"hash": values.view(np.int64), "n": np.minimum(n, 2)}
+            yield {"hash": values.view(np.int64), "n": n}
 
     return counts
 
@@ -120,22 +123,66 @@ def _filter_bits(shared: DataFrame, bits_log2: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _shared_stretches(length: int, shared, bits_log2: int):
-    """Stretches whose hash may occur again; equal ones of a batch in one row with their places."""
+def _windows(held: list[tuple[bytes, list]], length: int, rows: int = 50_000):
+    """The windows of distinct stretches by digest. Those that occur again in ``held`` are settled:
+    their places become known spans, and one row without places tells other batches of them."""
+    sizes = np.array([len(stretch) - length + 1 for stretch, _ in held])
+    digests = b"".join(xxhash.xxh3_128_digest(s[i : i + length]) for s, _ in held for i in range(len(s) - length + 1))
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+    of = np.repeat(np.arange(len(held)), sizes)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((low, high))
+    first = np.flatnonzero(np.r_[True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)])
+    n = np.add.reduceat(np.array([len(places) for _, places in held])[of[order]], first)
+    again = np.zeros(len(of), bool)
+    again[order] = np.repeat(n > 1, np.diff(np.r_[first, len(of)]))
+    sent = np.sort(order[first])  # every digest once
+    for k in range(0, len(sent), rows):
+        some = sent[k : k + rows]
+        yield {
+            "hash": high[some], "twice": again[some], "known": np.zeros(len(some), int),
+            "stretch": [digests[16 * i : 16 * i + 16] for i in some.tolist()],
+            "places": [
+                [] if settled else [held[j][1][0] | {"start": held[j][1][0]["start"] + i}]
+                for settled, j, i in zip(again[some].tolist(), of[some].tolist(), at[some].tolist())
+            ],
+        }
+    # Neighbouring settled windows of a stretch are one span.
+    follows = np.r_[False, again[:-1] & (of[1:] == of[:-1])]
+    begins = np.flatnonzero(again & ~follows)
+    ends = np.flatnonzero(again & ~np.r_[follows[1:] & again[1:], False])
+    for k in range(0, len(begins), rows):
+        spans = [(held[of[a]][1], int(at[a]), int(b - a) + length) for a, b in zip(begins[k : k + rows], ends[k : k + rows])]
+        yield {
+            "hash": [places[0]["doc_id"] or 0 for places, _, _ in spans], "twice": [False] * len(spans),
+            "known": [size for _, _, size in spans], "stretch": [b""] * len(spans),
+            "places": [[place | {"start": place["start"] + a} for place in places] for places, a, _ in spans],
+        }
+
+
+def _shared_stretches(length: int, shared, bits_log2: int, crowded):
+    """Stretches whose hash may occur again; equal ones of a batch in one row with their places.
+    Those with a crowded hash are sent as windows."""
 
     def found(batches):
         for batch in batches:
-            bits, held = shared.value, {}
+            bits, held, many = shared.value, {}, {}
             docs, checks = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for row, texts in _text_blocks(batch, 2):
                 text, start, end, least, twice = stretches(texts, length)
                 place = (least >> np.uint64(64 - bits_log2)).astype(np.int64)
                 some = np.flatnonzero(bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
-                for i, a, b, h, t in zip(*(x[some].tolist() for x in (text, start, end, least.view(np.int64), twice))):
+                crowd = np.isin(least, crowded.value)
+                for i, a, b, h, t, c in zip(*(x[some].tolist() for x in (text, start, end, least.view(np.int64), twice, crowd))):
                     at = {"doc_id": docs[row + i], "check": checks[row + i], "start": a}
-                    held.setdefault((h, t, texts[i][a:b]), []).append(at)
+                    if c:
+                        many.setdefault(texts[i][a:b], []).append(at)
+                    else:
+                        held.setdefault((h, t, texts[i][a:b]), []).append(at)
             hashes, doubled, parts = zip(*held) if held else ((), (), ())
-            yield {"hash": hashes, "twice": doubled, "stretch": parts, "places": list(held.values())}
+            yield {"hash": hashes, "twice": doubled, "known": [0] * len(held), "stretch": parts, "places": list(held.values())}
+            if many:
+                yield from _windows(list(many.items()), length)
 
     return found
 
@@ -167,7 +214,7 @@ def _repeated_spans(length: int):
     def spans(batches):
         fresh = lambda: {"doc_id": [], "check": [], "start": [], "end": []}
         out, waiting, size = fresh(), [], 0
-        last, same, doubled = None, {}, False
+        last, same, doubled, windows = None, {}, False, {}
 
         def close() -> None:
             nonlocal waiting, size
@@ -180,16 +227,32 @@ def _repeated_spans(length: int):
                 else:  # equal stretches enter the search twice, as one copy can't repeat itself
                     waiting += [(stretch, places)] + [(stretch, [])] * (len(places) > 1)
                     size += len(stretch) * (1 + (len(places) > 1))
+            for places, again in windows.values():
+                if again or len(places) > 1:
+                    report(np.zeros(1, int), places, out)
             same.clear()
+            windows.clear()
             if size >= JOINED:
                 search(waiting, out)
                 waiting, size = [], 0
 
         for batch in batches:
-            for h, twice, stretch, places in zip(*(batch.column(i) for i in range(4))):
+            for h, twice, known, stretch, places in zip(*(batch.column(i) for i in range(5))):
+                if known.as_py():
+                    for place in places.as_py():
+                        out["doc_id"].append(place["doc_id"])
+                        out["check"].append(place["check"])
+                        out["start"].append(place["start"])
+                        out["end"].append(place["start"] + known.as_py())
+                    continue
                 if h.as_py() != last:
                     close()
                     last, doubled = h.as_py(), False
+                if len(stretch.as_py()) < length:  # the digest of a window
+                    window = windows.setdefault(stretch.as_py(), [[], False])
+                    window[0] += places.as_py()
+                    window[1] |= twice.as_py()
+                    continue
                 doubled |= twice.as_py()
                 same.setdefault(stretch.as_py(), []).extend(places.as_py())
             yield out
@@ -218,6 +281,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_repeats(
     docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id", output: str = "cut", most_bits_log2: int = 30,
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """``docs`` with ``output``: sizes, the remaining bytes and their digest after removing every
     byte that belongs to a string of ``length`` bytes which starts anywhere else too.
@@ -226,21 +290,24 @@ def remove_repeats(
     empty, texts shorter than ``length`` stay whole, and repeated rows repeat each other. A column
     named ``output`` is replaced. The filter sent to all tasks has one bit for each hash value's
     leading bits and a size that is bounded by ``most_bits_log2``; a fuller filter lets more
-    stretches through to the search but never changes the result.
+    stretches through to the search but never changes the result. Nor does ``crowded``, the number
+    of stretches with one hash beyond which their windows are dealt out.
     """
     spark = docs.sparkSession
     check = F.xxhash64(F.col(text)).alias("check")
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), check, text_bytes(text).alias("text"))
     shared = written(
         map_rows(rows.select("text"), _hash_counts(length), "hash long, n long")
-        .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"),
+        .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"),
         "repeat-hashes",
     )
     bits_log2 = min(most_bits_log2, max(20, (64 * shared.count()).bit_length()))
     bits = spark.sparkContext.broadcast(_filter_bits(shared, bits_log2))
+    many = [row["hash"] for row in shared.where(F.col("n") > crowded).select("hash").collect()]  # few, as each has many stretches
+    many = spark.sparkContext.broadcast(np.array(many, np.int64).view(np.uint64))
     place = "struct<doc_id:long,check:long,start:int>"
     found = map_rows(
-        rows, _shared_stretches(length, bits, bits_log2), f"hash long, twice boolean, stretch binary, places array<{place}>"
+        rows, _shared_stretches(length, bits, bits_log2, many), f"hash long, twice boolean, known int, stretch binary, places array<{place}>"
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = map_rows(
