@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.llm import audit
 from airq.llm import benchmark as passages
 from airq.llm.exact import exact_copies as copies
 from airq.llm.jaccard import similar_groups
@@ -16,6 +17,7 @@ from airq.llm.pages import extract_text
 from airq.llm.repeats import remove_repeats
 from airq.llm.secrets import secret_spans
 from airq.llm.shards import read_slots, write_shards
+from airq.llm.subwords import decode_words, encode_words
 from airq.llm.texts import read_corpus
 from airq.llm.toxicity import TOXIC, fit_toxicity, grade_toxicity
 from airq.sources.workspace import new_run_dir
@@ -93,3 +95,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur more than once."""
     docs = remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return audit.filter_audit(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+
+
+def subword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text they decode to."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_words(encode_words(docs).drop("text"))
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
