@@ -84,10 +84,13 @@ class Subwords:
         return " ".join([self.names[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
 
 
-load = lru_cache(maxsize=2)(Subwords)  # one per worker process, however many batches it reads
+@lru_cache(maxsize=2)
+def load(definition: str) -> Subwords:
+    """One encoder per worker process, however many batches it reads."""
+    return Subwords(definition)
 
 
-def definition(spark: SparkSession, path: str | None = None):
+def shared_definition(spark: SparkSession, path: str | None = None):
     """The tokenizer's JSON file as a broadcast variable, by default that in the folder which the
     environment variable TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -98,7 +101,7 @@ def encode_words(docs: DataFrame, path: str | None = None, text: str = "text", o
     """``docs`` with the ids of each whole text in ``output``, as little-endian unsigned 32-bit
     numbers without special tokens around them. NULL and empty texts have no ids; repeated rows
     each get their own. A column named ``output`` is replaced."""
-    shared = definition(docs.sparkSession, path)
+    shared = shared_definition(docs.sparkSession, path)
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = load(shared.value)
@@ -109,7 +112,7 @@ def encode_words(docs: DataFrame, path: str | None = None, text: str = "text", o
 
 def decode_words(docs: DataFrame, path: str | None = None, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """``docs`` with the text that the tokenizer makes of ``ids`` in ``output``; NULL counts as no ids."""
-    shared = definition(docs.sparkSession, path)
+    shared = shared_definition(docs.sparkSession, path)
 
     def decode(batch: pa.Array) -> pa.Array:
         encoder = load(shared.value)
