@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airq.sources.tables import Tables, stream_source
 from airq.sources.workspace import new_run_dir
-from airq.streaming import daily, ingest
+from airq.streaming import daily, ingest, store
 
 
 def streaming_city_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,10 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return ingest.logged_readings(spark, Tables(spark, data_dir).station_catalog, os.path.join(out, "logs"))
+
+
+def readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements kept by month from a stream: rows, sum of values and files of each month."""
+    source, name_filter = stream_source(data_dir, "measurements")
+    kept = store.keep_readings(spark, source, new_run_dir(spark, "readings-store"), name_filter=name_filter)
+    return store.months(store.readings(kept))
