@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from airq.operators import catalog, readings, responses
 from airq.operators.ingest import daily_readings
 from airq.sources import files, star
+from airq.sources.loads import LoadedTables
+from airq.sources.store import Store
 from airq.sources.tables import Tables
 from airq.sources.workspace import new_run_dir
 
@@ -243,6 +245,13 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.star_load(spark, Tables(spark, data_dir).raw_readings, namespace, out)
 
 
+def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings file to the loaded tables; the city-days whose published average changes."""
+    t = Tables(spark, data_dir)
+    tables = LoadedTables(Store(spark, new_run_dir(spark, "append-load")), t.measurements, t.locations)
+    return tables.restated(tables.append(t.raw_readings, t.pollutant_thresholds))
+
+
 def merge_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the station dimension into a fresh table, merge new stations from the readings file
     into it, and return the merged table."""
