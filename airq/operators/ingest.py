@@ -14,7 +14,7 @@ def daily_readings(catalog_df: DataFrame, outcomes: DataFrame, elements: DataFra
                    done: DataFrame | None = None) -> DataFrame:
     """Flat daily readings of the core pollutants at target-city stations, skipping stations
     listed in ``done``; request outcomes and parsed elements come from ``parsed_responses``
-    (or from the logs an incremental run keeps)."""
+    (or from a stored ``response_log``)."""
     targets = catalog.target_stations(catalog.catalog_current(catalog_df))
     if done is not None:
         # Reduce the written readings to their distinct stations first (map-side), so the

@@ -143,12 +143,13 @@ def pilot_pull(spark: SparkSession, data_dir: str, text: str = "delhi", stations
 
 def run_daily_ingest(spark: SparkSession, catalog_df: DataFrame, responses_df: DataFrame, out_dir: str) -> DataFrame:
     """Append readings of stations that have none yet to ``out_dir``/readings, and replace the
-    reports of skipped requests and malformed bodies. Bodies are parsed once into narrow logs
-    (``out_dir``/logs) that the three outputs read. Rerunning after a stop resumes: stations
+    reports of skipped requests and malformed bodies. Bodies are parsed once into a narrow log
+    (``out_dir``/responses) that the three outputs read. Rerunning after a stop resumes: stations
     already written are skipped, and a failed run commits no readings."""
-    logs = os.path.join(out_dir, "logs")
-    responses.write_response_logs(responses_df, logs, 0)
-    landed, elements = responses.read_response_logs(spark, logs)
+    path = os.path.join(out_dir, "responses")
+    responses.response_log(responses_df).write.mode("overwrite").parquet(path)
+    log = spark.read.schema(responses.LOG_SCHEMA).parquet(path)
+    landed, elements = responses.logged_landings(log), responses.logged_elements(log)
     outcomes = responses.request_outcomes(landed)
     target = os.path.join(out_dir, "readings")
     done = _existing(spark, target)

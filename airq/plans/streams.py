@@ -45,11 +45,9 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily readings from landed responses processed as a checkpointed stream."""
     out = new_run_dir(spark, "stream-ingest")
     source, name_filter = stream_source(data_dir, "api_responses")
-    q = ingest.start_response_logging(
-        spark, source, os.path.join(out, "logs"), os.path.join(out, "checkpoint"), name_filter=name_filter
-    )
+    q = ingest.start_ingest(spark, source, Tables(spark, data_dir).station_catalog, out, name_filter=name_filter)
     q.awaitTermination()
-    return ingest.logged_readings(spark, Tables(spark, data_dir).station_catalog, os.path.join(out, "logs"))
+    return ingest.ingested_readings(spark, out)
 
 
 def readings_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +26,13 @@ FILE_ROWS = 1_000_000
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
 
 
-class Part(tuple):
-    """(month, batch, rows, files) of one batch in one month of a table."""
+class Part(NamedTuple):
+    """One batch in one month of a table."""
 
-    month, batch, rows, files = (property(lambda self, i=i: self[i]) for i in range(4))
-
-    @property
-    def full(self) -> bool:
-        """Whether its files are large enough to stay as they are."""
-        return self.files * FILE_ROWS <= self.rows
+    month: str | None
+    batch: str
+    rows: int
+    files: int
 
 
 class Store:
@@ -53,7 +52,7 @@ class Store:
         return self._state()["done"].get(job, default)
 
     def parts(self, table: str) -> list[Part]:
-        return [Part(p) for p in self._state()["tables"].get(table, [])]
+        return [Part(*p) for p in self._state()["tables"].get(table, [])]
 
     def read(self, table: str, schema: str, parts: list[Part] | None = None, more: list[Part] = ()) -> DataFrame:
         """Rows of ``table`` with its ``month``: of all its parts or the given ones, and of ``more``
@@ -71,6 +70,8 @@ class Store:
         Tables without ``month`` are kept as one."""
         folder, batch = os.path.join(self.root, table), uuid.uuid4().hex
         placed = rows.withColumns({"month": F.lit("all") if month is None else month, "batch": F.lit(batch)})
+        if month is not None:  # few files for each month, however many tasks hold its rows
+            placed = placed.hint("rebalance", "month")
         placed.write.mode("append").partitionBy("month", "batch").parquet(folder)
         try:
             written = self.spark.read.schema("month string").option("basePath", folder).parquet(f"{folder}/month=*/batch={batch}")
@@ -79,7 +80,7 @@ class Store:
                 raise
             return []
         counts = written.groupBy("month").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
-        return [Part((r[0], batch, r[1], r[2])) for r in counts.collect()]
+        return [Part(r[0], batch, r[1], r[2]) for r in counts.collect()]
 
     def commit(self, added: dict[str, list[Part]], done: dict | None = None, removed: dict[str, list[Part]] | None = None) -> None:
         """Make staged parts visible, take ``removed`` ones away and note ``done``, all in one step."""
@@ -92,20 +93,20 @@ class Store:
         state["done"] |= done or {}
         places.write_text(self.spark, json.dumps(state), self.current)
 
-    def merge_small(self, table: str, schema: str, allowed: int = 1) -> None:
+    def merge_small(self, table: str, schema: str, allowed: int = 1, file_rows: int = FILE_ROWS) -> None:
         """Merge the small files of every month that has more than ``allowed`` of them.
 
-        A month then has at most one file, and one for every full ``FILE_ROWS`` of its rows. Files
+        A month then has at most one file, and one for every full ``file_rows`` of its rows. Files
         of that size are never written again, so the work stays in proportion to what arrives.
         """
         small: dict[str | None, list[Part]] = {}
         for part in self.parts(table):
-            if not part.full:
+            if part.files * file_rows > part.rows:
                 small.setdefault(part.month, []).append(part)
         crowded = {month: parts for month, parts in small.items() if sum(p.files for p in parts) > allowed}
         if not crowded:
             return
-        files = {month: max(1, sum(p.rows for p in parts) // FILE_ROWS) for month, parts in crowded.items()}
+        files = {month: max(1, sum(p.rows for p in parts) // file_rows) for month, parts in crowded.items()}
         old = [part for parts in crowded.values() for part in parts]
         share = F.coalesce(*(F.when(F.col("month").eqNullSafe(month), F.lit(n)) for month, n in files.items()))
         rows = self.read(table, schema, old).withColumn("file", F.monotonically_increasing_id() % share)

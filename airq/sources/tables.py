@@ -27,6 +27,14 @@ SCHEMAS: dict[str, str] = {
         "response_id bigint, endpoint string, location_id bigint, sensor_id bigint, "
         "date_from date, date_to date, page int, attempt int, status int, fetched_at timestamp, body string"
     ),
+    # Landed pages of the station listing; of long windows of daily values, as api_responses.
+    "catalog_pages": (
+        "response_id bigint, listing_id bigint, page int, attempt int, status int, fetched_at timestamp, body string"
+    ),
+    "history_responses": (
+        "response_id bigint, endpoint string, location_id bigint, sensor_id bigint, "
+        "date_from date, date_to date, page int, attempt int, status int, fetched_at timestamp, body string"
+    ),
     # The appended readings file, one line per sensor-day, with its line order.
     "raw_readings": (
         "location_id bigint, location_name string, city string, parameter string, date date, "

@@ -3,10 +3,10 @@
 Readings arrive as files in any order and any number of batches, including late backfill dated
 long before earlier rows, so no watermark can ever close a day. Each micro-batch therefore:
 
-1. sums its plausible readings per station, pollutant and day (thousandths and counts) and writes
-   those partial sums by month to its own folders ``month=<month>/batch=<id>`` below the state
-   folder in the checkpoint location; a replayed batch rewrites the same folders, so it is never
-   counted twice;
+1. sums its plausible readings per station, pollutant and day (thousandths and counts) and adds
+   those partial sums by month to a table below the state folder in the checkpoint location,
+   together with the note that the batch is in, so a repeated batch is never counted twice; small
+   files are merged as they gather;
 2. recomputes the city-day rows of only the months it touched, from the partial sums of every
    batch for those months (the month partitions are pruned, other months are not read);
 3. replaces exactly those month partitions of the published table (dynamic partition overwrite).
@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from airq.functions.decimals import rounded_mean
 from airq.functions.severity import month_label
 from airq.operators.daily import classify_daily, sanity_cap, station_day_totals
+from airq.sources.store import Store
 from airq.sources.tables import SCHEMAS
 
 PARTIAL_SCHEMA = (
-    "parameter string, date date, location_id bigint, value_milli bigint, readings bigint, month string, batch bigint"
+    "location_id bigint, parameter string, date date, value_milli bigint, readings bigint"
 )
+SMALL_FILES = 20  # of a month's partial sums, before they are merged
 DAILY_COLUMNS = ["city", "parameter", "date", "avg_value", "stations_reporting"]
 CLASSIFIED_SCHEMA = (
     "city string, parameter string, avg_value decimal(12,2), stations_reporting bigint, who_limit decimal(10,3), "
@@ -79,16 +81,16 @@ def days_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def _publisher(spark: SparkSession, locations: DataFrame, thresholds: DataFrame | None, state_dir: str, output: str):
-    partial_root = os.path.join(state_dir, "partials")
+    store = Store(spark, state_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        partials = station_partials(batch).withColumns({"month": month_label(F.col("date")), "batch": F.lit(batch_id)})
-        partials.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month", "batch"
-        ).parquet(partial_root)
-        everything = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_root)
-        touched = everything.where(F.col("batch") == batch_id).select("month").distinct()
-        relevant = everything.join(touched, "month", "left_semi")
+        last = store.done("batch", {"number": -1, "months": []})
+        if batch_id > last["number"]:
+            parts = store.stage("partials", station_partials(batch), month_label(F.col("date")))
+            last = {"number": batch_id, "months": [p.month for p in parts]}
+            store.commit({"partials": parts}, {"batch": last})
+        store.merge_small("partials", PARTIAL_SCHEMA, SMALL_FILES)
+        relevant = store.read("partials", PARTIAL_SCHEMA).where(F.col("month").isin(last["months"]))
         relevant = relevant.join(locations.select("location_id", "city"), "location_id")
         days = days_from_partials(relevant)
         if thresholds is not None:

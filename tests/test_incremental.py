@@ -42,7 +42,6 @@ def test_streaming_daily_average_survives_restarts(spark, small_dir, tmp_path):
     _land(m.filter("date < '2025-07-01' AND date >= '2024-07-01'"), landing, "part2")
     _land(m.filter("date < '2024-07-01'"), landing, "part3")
     for _ in range(2):  # a second restart with nothing new changes nothing
-        # Folding partial sums into a new generation every two batches is exercised too.
         q = daily_stream.start_city_daily_avg(spark, landing, loc, ckpt, out, max_files_per_trigger=1)
         q.awaitTermination()
     result = daily_stream.read_city_daily_avg(spark, out)
@@ -68,18 +67,59 @@ def test_streaming_breach_alerts_drop_days_that_fall_back(spark, small_dir, tmp_
 def test_incremental_ingest_stream_equals_batch(spark, small_dir, tmp_path):
     resp = read_table(spark, small_dir, "api_responses")
     catalog = read_table(spark, small_dir, "station_catalog")
-    landing, ckpt, logs = (str(tmp_path / n) for n in ("landing", "ckpt", "logs"))
+    landing, root = (str(tmp_path / n) for n in ("landing", "root"))
+
+    def batch_result(landed):
+        outcomes, elements = responses.parsed_responses(landed)
+        return _sorted(daily_readings(catalog, outcomes, elements))
+
     # Responses land in fetch order in three batches; later attempts supersede earlier ones.
     cut1, cut2 = "2026-01-01 02:00:00", "2026-06-30 01:00:20"
-    _land(resp.filter(F.col("fetched_at") < cut1), landing, "b1")
-    ingest_stream.start_response_logging(spark, landing, logs, ckpt).awaitTermination()
+    early = resp.filter(F.col("fetched_at") < cut1)
+    _land(early, landing, "b1")
+    ingest_stream.start_ingest(spark, landing, catalog, root).awaitTermination()
+    assert _sorted(ingest_stream.ingested_readings(spark, root)) == batch_result(early)
     _land(resp.filter((F.col("fetched_at") >= cut1) & (F.col("fetched_at") < cut2)), landing, "b2")
     _land(resp.filter(F.col("fetched_at") >= cut2), landing, "b3")
-    ingest_stream.start_response_logging(spark, landing, logs, ckpt, max_files_per_trigger=1).awaitTermination()
-    ingest_stream.start_response_logging(spark, landing, logs, ckpt).awaitTermination()
-    got = ingest_stream.logged_readings(spark, catalog, logs)
-    outcomes, elements = responses.parsed_responses(resp)
-    assert _sorted(got) == _sorted(daily_readings(catalog, outcomes, elements))
+    ingest_stream.start_ingest(spark, landing, catalog, root, max_files_per_trigger=1).awaitTermination()
+    ingest_stream.start_ingest(spark, landing, catalog, root).awaitTermination()
+    assert _sorted(ingest_stream.ingested_readings(spark, root)) == batch_result(resp)
+
+
+def test_incremental_ingest_withdraws_replaced_readings(spark, tmp_path):
+    # A made-up station: its values are fetched twice, the newer ones landing first, and a later
+    # sensor list gives the sensor another unit.
+    catalog = spark.createDataFrame([(1, "Site, Pune - X", "Pune", "IN", 1)], "station_id long, name string, locality string, country_code string, list_position long")
+    for name in ("listed_at", "sensors", "datetime_last"):
+        catalog = catalog.withColumn(name, F.lit(None))
+
+    def response(number, endpoint, hour, body):
+        sensor = 5 if endpoint == "days" else None
+        return (number, endpoint, 1, sensor, None, None, 1, 1, 200, f"2026-01-01 0{hour}:00:00", body)
+
+    def days(*values):
+        times = ['{"value":%s,"period":{"datetimeFrom":{"local":"2026-01-0%dT00:00:00+05:30"}}}' % (v, i + 1) for i, v in enumerate(values)]
+        return '{"results":[%s]}' % ",".join(times)
+
+    def sensors(unit):
+        return '{"results":[{"id":5,"parameter":{"name":"pm25","units":"%s"}}]}' % unit
+
+    batches = [
+        ([response(2, "days", 2, days(7, 7, 9))], set()),
+        ([response(3, "sensors", 2, sensors("a"))], {(1, 7.0, "a"), (2, 7.0, "a"), (3, 9.0, "a")}),
+        ([response(1, "days", 1, days(1, 2, 3))], {(1, 7.0, "a"), (2, 7.0, "a"), (3, 9.0, "a")}),
+        ([response(4, "days", 4, days(7, 8)), response(5, "sensors", 5, sensors("b"))], {(1, 7.0, "b"), (2, 8.0, "b")}),
+        ([response(6, "days", 6, '{"results":[]}] cut')], set()),
+    ]
+    landing, root = (str(tmp_path / n) for n in ("landing", "root"))
+    names = "response_id, endpoint, location_id, sensor_id, date_from, date_to, page, attempt, status, fetched_at, body".split(", ")
+    types = "long, string, long, long, date, date, int, int, int, string, string".split(", ")
+    for number, (rows, expected) in enumerate(batches):
+        landed = spark.createDataFrame(rows, ", ".join(map(" ".join, zip(names, types))))
+        _land(landed.withColumn("fetched_at", F.to_timestamp("fetched_at")), landing, f"b{number}")
+        ingest_stream.start_ingest(spark, landing, catalog, root).awaitTermination()
+        found = [(r["date"].day, r["value"], r["unit"]) for r in ingest_stream.ingested_readings(spark, root).collect()]
+        assert (set(found), len(found)) == (expected, len(expected))
 
 
 def test_resumed_batch_ingest_equals_one_run(spark, small_dir, tmp_path):

@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from airq.sources import store as store_module
 from airq.sources.store import Store
 from airq.sources.tables import read_table
 from airq.streaming import store as stream
@@ -35,26 +34,25 @@ def test_staged_rows_are_seen_after_the_commit_only(spark, tmp_path, days):
     assert (again.read("a", SCHEMA).count(), again.read("b", SCHEMA).count(), again.done("job")) == (300, 0, 1)
 
 
-def test_merging_bounds_files_and_keeps_rows(spark, tmp_path, days, monkeypatch):
-    monkeypatch.setattr(store_module, "FILE_ROWS", 100)
+def test_merging_bounds_files_and_keeps_rows(spark, tmp_path, days):
     store = Store(spark, str(tmp_path / "s"))
     month = F.when(F.col("id") % 7 > 0, F.date_format("day", "yyyy-MM"))  # NULL for some
     for i in range(6):
         store.commit({"a": store.stage("a", days.where(f"id % 6 = {i}").repartition(3), month)})
-        store.merge_small("a", SCHEMA, allowed=4)
+        store.merge_small("a", SCHEMA, 4, file_rows=100)
     before = store.parts("a")
     unfinished, store.commit = store.commit, lambda *a, **k: 1 / 0
     with pytest.raises(ZeroDivisionError):  # a stop between writing and showing the merged files
-        store.merge_small("a", SCHEMA)
+        store.merge_small("a", SCHEMA, file_rows=100)
     store.commit = unfinished
     assert store.parts("a") == before and _rows(store.read("a", SCHEMA).drop("month")) == _rows(days)
-    store.merge_small("a", SCHEMA)
+    store.merge_small("a", SCHEMA, file_rows=100)
     rows = store.read("a", SCHEMA)
     assert _rows(rows.drop("month")) == _rows(days)
     for r in rows.groupBy("month").agg(F.count("*").alias("n"), F.count_distinct("_metadata.file_path").alias("files")).collect():
         assert r["files"] <= 1 + r["n"] // 100
     merged = store.parts("a")
-    store.merge_small("a", SCHEMA)
+    store.merge_small("a", SCHEMA, file_rows=100)
     assert store.parts("a") == merged  # nothing is left to do
 
 
