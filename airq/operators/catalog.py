@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from airq.config import CITY_ALIASES, TARGET_CITIES, TARGET_COUNTRY
 from airq.functions.city import extract_city as city_of
 from airq.functions.city import normalize_city
+from airq.functions.payload import is_usable_body, parse_envelope
 from airq.functions.text import fold_case
 from airq.operators.reports import with_position
+from airq.operators.responses import request_outcomes
+from airq.sources.files import API_STATION, station_fields
+
+LISTING_KEYS = ["listing_id", "page"]
 
 
 def catalog_current(catalog: DataFrame) -> DataFrame:
@@ -24,6 +29,38 @@ def catalog_current(catalog: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"e.{c}").alias(c) for c in cols])
 
 
+def listing_log(pages: DataFrame) -> DataFrame:
+    """Landed pages of the station listing without their body texts: every body is parsed once into
+    its page limit and its stations."""
+    parsed = pages.withColumn("env", parse_envelope(F.col("body"))).withColumn("valid_body", is_usable_body(F.col("env")))
+    stations = F.transform("env.results", lambda s: F.from_json(s, f"struct<{API_STATION}>"))
+    return parsed.select(
+        *LISTING_KEYS, "response_id", "attempt", "status", "fetched_at", "valid_body",
+        F.col("env.meta.limit").cast("long").alias("limit"), stations.alias("stations"),
+    )
+
+
+def listing_outcomes(log: DataFrame) -> DataFrame:
+    """The final response of every page of every listing, and whether it is usable."""
+    return request_outcomes(log.drop("stations"), LISTING_KEYS, keep=["fetched_at"])
+
+
+def listed_stations(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Catalogue of all stations listed on usable pages, each as it was listed last. A station that
+    a newer listing lacks keeps its older entry: listings move while they are read, and leave some out."""
+    final = outcomes.where("usable").select(F.col("final_response_id").alias("response_id")).distinct()
+    listed = log.join(final, "response_id", "left_semi").select(
+        "page", "limit", "response_id", "fetched_at", F.posexplode("stations").alias("pos", "s")
+    )
+    position = (F.col("page") - 1) * F.col("limit") + F.col("pos") + 1
+    entry = F.struct(
+        *(field.alias(name) for name, field in station_fields(F.col("s")).items()),
+        position.alias("list_position"), F.col("fetched_at").alias("listed_at"),
+    )
+    newest = F.max_by(entry, F.struct("fetched_at", "response_id", "pos"))
+    return listed.where("s.id IS NOT NULL").groupBy(F.col("s.id")).agg(newest.alias("e")).select("e.*")
+
+
 def with_city(current: DataFrame) -> DataFrame:
     """Current entries with the city extracted from locality or name (no alias folding)."""
     return current.withColumn("city", city_of(F.col("locality"), F.col("name")))

@@ -18,8 +18,8 @@ from airq.operators.ingest import daily_readings
 from airq.sources import files, star
 from airq.sources.loads import LoadedTables
 from airq.sources.store import Store
-from airq.sources.tables import Tables
-from airq.sources.workspace import new_run_dir
+from airq.sources.tables import SCHEMAS, Tables
+from airq.sources.workspace import checkpoint_root, new_run_dir
 
 
 READINGS_SCHEMA = (
@@ -82,11 +82,31 @@ def pending_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """Save the current catalogue as a snapshot table and report the k cities with most stations."""
-    out = new_run_dir(spark, "catalog-snapshot")
-    snapshot = os.path.join(out, "station_catalog_current")
-    _current(spark, data_dir).write.mode("overwrite").parquet(snapshot)
-    return catalog.top_cities(spark.read.parquet(snapshot), k)
+    """Save the current catalogue in place of the previous snapshot and report the k cities with
+    most stations."""
+    store = Store(spark, os.path.join(checkpoint_root(spark), "airq-tables", "catalogue"))
+    store.replace("station_catalog", _current(spark, data_dir))
+    return catalog.top_cities(store.read("station_catalog", SCHEMAS["station_catalog"]).drop("month"), k)
+
+
+def pull_catalog(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Write the catalogue that landed listing ``pages`` give to ``out_dir``/stations.json, in place
+    of the file before, and pages without a usable response to ``out_dir``/unusable_pages; returns
+    the stations read back from the file."""
+    spark, log_path = pages.sparkSession, os.path.join(out_dir, "listing_log")
+    catalog.listing_log(pages).write.mode("overwrite").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    outcomes = catalog.listing_outcomes(log)
+    lost = outcomes.where("NOT usable").select(*catalog.LISTING_KEYS, "attempts", "final_status")
+    lost.write.mode("overwrite").parquet(os.path.join(out_dir, "unusable_pages"))
+    path = os.path.join(out_dir, "stations.json")
+    files.write_catalog_snapshot(catalog.listed_stations(log, outcomes), path)
+    return files.read_catalog_snapshot(spark, path)
+
+
+def catalog_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station catalogue from the landed pages of the listing, saved as one JSON file."""
+    return pull_catalog(Tables(spark, data_dir).catalog_pages, new_run_dir(spark, "catalog-pull"))
 
 
 # API responses -----------------------------------------------------------------------------------

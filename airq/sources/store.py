@@ -93,6 +93,10 @@ class Store:
         state["done"] |= done or {}
         places.write_text(self.spark, json.dumps(state), self.current)
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything in ``table``."""
+        self.commit({table: self.stage(table, rows)}, removed={table: self.parts(table)})
+
     def merge_small(self, table: str, schema: str, allowed: int = 1, file_rows: int = FILE_ROWS) -> None:
         """Merge the small files of every month that has more than ``allowed`` of them.
 
