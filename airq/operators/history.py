@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.config import LOOKBACK_DAYS
+from airq.functions.payload import local_day
 from airq.operators import responses
 
 WINDOW_KEYS = ["location_id", "sensor_id", "date_from", "date_to"]
@@ -58,6 +59,34 @@ def window_values(log: DataFrame, complete: DataFrame) -> DataFrame:
     )
 
 
+def stated_values(log: DataFrame, rank: int) -> DataFrame:
+    """Every daily value that a usable response gave, whatever became of its window, with the time
+    at which it was given. Of values given at one time those of the higher ``rank`` count."""
+    elements = log.where("endpoint = 'days'").select(
+        "location_id", "sensor_id", "fetched_at", F.lit(rank).alias("rank"), "response_id", F.posexplode("elements").alias("pos", "e")
+    )
+    day = local_day(F.col("e.period.datetimeFrom.local"))
+    return elements.withColumns({"date": day, "value": F.col("e.value")}).where("date IS NOT NULL").drop("e")
+
+
+def value_versions(stated: DataFrame) -> DataFrame:
+    """What each sensor's day was said to be and from when to when: a new version begins where a
+    value differs from the one given before it, NULL being a value too."""
+    order = F.struct("rank", "response_id", "pos")
+    once = stated.groupBy(*SENSOR_DAY, "fetched_at").agg(F.max_by(F.struct("value"), order).alias("said"))
+    times = Window.partitionBy(*SENSOR_DAY).orderBy("fetched_at")
+    changes = once.withColumn("before", F.lag("said").over(times)).where("NOT said <=> before")
+    return changes.select(
+        *SENSOR_DAY, "said.value", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(times).alias("valid_to")
+    )
+
+
+def values_at(versions: DataFrame, moment) -> DataFrame:
+    """The values as they stood at ``moment``."""
+    standing = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return versions.where(standing).select(*SENSOR_DAY, "value")
+
+
 def missing_days(needed: DataFrame, fetched: DataFrame, first: date, last: date) -> DataFrame:
     """The longest runs of days from ``first`` to ``last`` that no ``fetched`` window spans, for
     each sensor in ``needed``. The days before and after the period count as fetched, so every

@@ -17,6 +17,7 @@ HISTORY_SCHEMA = (
     "location_id bigint, sensor_id bigint, date date, parameter string, unit string, value double, "
     "fetched_at timestamp, response_id bigint, pos int"
 )
+VERSIONS_SCHEMA = "location_id bigint, sensor_id bigint, date date, value double, valid_from timestamp, valid_to timestamp"
 LACKING_SCHEMA = (
     "location_id bigint, sensor_id bigint, date_from date, date_to date, n_pages bigint, "
     "lacks array<struct<from_page:bigint,to_page:bigint>>"
@@ -56,3 +57,17 @@ def next_requests(spark: SparkSession, data_dir: str, as_of: date = date(2026, 7
     complete = [history.windows(log).where("complete") for log in logs]
     stations = catalog.target_stations(catalog.catalog_current(t.station_catalog))
     return history.next_requests(stations, logs[0], complete[0].unionByName(complete[1]), as_of, days)
+
+
+def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value the source has given for a sensor's day with the time for which it stood, saved
+    so that figures published earlier can be worked out again."""
+    t = Tables(spark, data_dir)
+    stated = [
+        history.stated_values(responses.response_log(landed), rank)
+        for rank, landed in enumerate((t.api_responses, t.history_responses))
+    ]
+    store = Store(spark, new_run_dir(spark, "reading-versions"))
+    versions = history.value_versions(stated[0].unionByName(stated[1]))
+    store.commit({"versions": store.stage("versions", versions, month_label(F.col("date")))})
+    return store.read("versions", VERSIONS_SCHEMA).drop("month")

@@ -44,8 +44,9 @@ def _pct(part: str, whole: str) -> str:
 
 
 def view_sql(measurements: str, locations: str, thresholds: str,
-             caps: dict[str, Decimal] | None = None) -> dict[str, str]:
-    """SQL text of each view, reading the named base tables or views."""
+             caps: dict[str, Decimal] | None = None, prefix: str = "") -> dict[str, str]:
+    """SQL text of each view, reading the named base tables or views, and other views of these
+    under their names after ``prefix``."""
     caps = SANITY_CAPS if caps is None else caps
     cap_terms = " OR ".join(f"(parameter = '{p}' AND value <= {Decimal(c)})" for p, c in caps.items())
     tiers = " ".join(f"WHEN avg_value <= cpcb_limit * {Decimal(m)} THEN '{label}'" for m, label in SEVERITY_TIERS)
@@ -71,29 +72,29 @@ def view_sql(measurements: str, locations: str, thresholds: str,
                    CASE {tiers.replace("avg_value", "d.avg_value").replace("cpcb_limit", "t.cpcb_limit")}
                         ELSE '{SEVERE_TIER}' END AS aqi_category,
                    CASE WHEN d.avg_value > t.who_limit THEN 1 ELSE 0 END AS breaches_who_limit
-            FROM city_daily_avg d JOIN {thresholds} t ON d.parameter = t.parameter""",
+            FROM {prefix}city_daily_avg d JOIN {thresholds} t ON d.parameter = t.parameter""",
         "city_summary_stats": f"""
             SELECT city, parameter, {_mean2("avg_value")} AS mean_value, MAX(avg_value) AS worst_day_value,
                    SUM(breaches_who_limit) AS days_breached_who, COUNT(*) AS total_days,
                    {_pct("SUM(breaches_who_limit)", "COUNT(*)")} AS pct_days_breached
-            FROM city_daily_aqi GROUP BY city, parameter""",
+            FROM {prefix}city_daily_aqi GROUP BY city, parameter""",
         "monthly_trend": f"""
             SELECT city, parameter, date_format(date, 'yyyy-MM') AS month,
                    {_mean2("avg_value")} AS monthly_avg, MAX(avg_value) AS monthly_worst,
                    SUM(breaches_who_limit) AS days_breached_who, COUNT(*) AS days_in_month
-            FROM city_daily_aqi GROUP BY city, parameter, date_format(date, 'yyyy-MM')""",
+            FROM {prefix}city_daily_aqi GROUP BY city, parameter, date_format(date, 'yyyy-MM')""",
         "weekday_pattern": f"""
             SELECT city, parameter, date_format(date, 'EEEE') AS day_of_week,
                    CASE WHEN dayofweek(date) IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
                    {_mean2("avg_value")} AS avg_value
-            FROM city_daily_aqi
+            FROM {prefix}city_daily_aqi
             GROUP BY city, parameter, date_format(date, 'EEEE'),
                      CASE WHEN dayofweek(date) IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END""",
         "city_overall_ranking": f"""
             SELECT city, {_mean2("times_who_limit")} AS avg_times_who_limit,
                    {_pct("SUM(breaches_who_limit)", "COUNT(*)")} AS pct_days_any_breach,
                    COUNT(DISTINCT parameter) AS pollutants_tracked
-            FROM city_daily_aqi GROUP BY city""",
+            FROM {prefix}city_daily_aqi GROUP BY city""",
     }
 
 
@@ -107,6 +108,23 @@ def register_base_tables(spark: SparkSession, paths: dict[str, str], prefix: str
     return names
 
 
+def publish_tables(spark: SparkSession, namespace: str, paths: dict[str, str]) -> None:
+    """Let the names of the base tables stand for the Parquet folders ``paths`` in the catalogue.
+    Every reader looks the names up anew, so all sessions see a load once its names are changed;
+    the folders of the load before stay for queries that have already begun."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name, path in paths.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
+
+
+def publish_shared_views(spark: SparkSession, namespace: str) -> None:
+    """Create or replace the six views in ``namespace``, over the base tables published there, for
+    every session that uses the same catalogue."""
+    base = (f"{namespace}.{name}" for name in ("measurements", "locations", "pollutant_thresholds"))
+    for name, sql in view_sql(*base, prefix=f"{namespace}.").items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql}")
+
+
 def publish_views(spark: SparkSession, measurements: str, locations: str, thresholds: str) -> list[str]:
     """Create or replace the six views over the given base tables; returns their names."""
     for name, sql in view_sql(measurements, locations, thresholds).items():

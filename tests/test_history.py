@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airq.operators.catalog import catalog_current, target_stations
+from airq.operators.history import values_at
 from airq.plans import history as jobs
 from airq.sources.store import Store
 from airq.sources.tables import SCHEMAS, Tables
@@ -145,3 +146,33 @@ def test_history_is_repeatable_and_keeps_the_newest(spark, tmp_path, land):
     assert [(r.date, r.value) for r in rows] == [
         (date(2025, 1, 1), 1.5), (date(2025, 1, 2), None), (date(2025, 1, 3), 1.5), (date(2025, 2, 1), 4.0),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_versions_equal_replaying_the_responses(spark, data_root, folder):
+    t = Tables(spark, f"{data_root}/{folder}")
+    said = defaultdict(dict)  # by sensor and day, then by time
+    for rank, table in enumerate((t.api_responses, t.history_responses)):
+        for row in table.where("endpoint = 'days'").collect():
+            for place, e in enumerate((usable(row) or {"results": []})["results"]):
+                day = (((e.get("period") or {}).get("datetimeFrom") or {}).get("local") or "")[:10]
+                if day:
+                    times = said[row.location_id, row.sensor_id, date.fromisoformat(day)]
+                    entry = ((rank, row.response_id, place), e.get("value"))
+                    times[row.fetched_at] = max(times.get(row.fetched_at, entry), entry, key=lambda x: x[0])
+    expected = {}
+    for key, times in said.items():
+        last = None
+        for moment, (_, value) in sorted(times.items()):
+            if last is None or expected[last][0] != value:
+                if last:
+                    expected[last][1] = moment
+                last = (*key, moment)
+                expected[last] = [value, None]
+    versions = jobs.reading_versions(spark, t.data_dir)
+    found = versions.collect()
+    assert {(r.location_id, r.sensor_id, r.date, r.valid_from): [r.value, r.valid_to] for r in found} == expected
+    assert len(found) == len(expected)
+    moment = sorted(key[3] for key in expected)[len(expected) // 2]
+    standing = {key[:3] for key, (_, end) in expected.items() if key[3] <= moment and (end is None or end > moment)}
+    assert {tuple(r)[:3] for r in values_at(versions, moment).collect()} == standing
