@@ -6,6 +6,7 @@ import base64
 import os
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ END = np.array([0], "<u4").tobytes()  # id 0 ends each document
 # How the vocabulary's tokenizer parts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+
 
 def ranks_path() -> str:
     """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -33,8 +36,20 @@ class Encoder:
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        parts = {"mergeable_ranks": ranks, "special_tokens": SPECIAL}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, **parts)
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", **parts)
 
     def __call__(self, text: str | None) -> bytes:
-        ids = self.encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
-        return ids.astype("<u4").tobytes()
+        text, ids, start = text or "", [], 0
+        # White space before a word is a piece but for its last character. The pattern looks ahead
+        # for that from every one, which long runs are too much for; they are cut out here instead.
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [self._ids(self.encoding, text[start : run.start()]), self._ids(self.spaces, text[run.start() : end])]
+            start = end
+        return b"".join([*ids, self._ids(self.encoding, text[start:])])
+
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+        return encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype("<u4").tobytes()
