@@ -5,8 +5,8 @@ such shingle the sets that hold it, ordered by size, with the shingle's position
 Relations between sets keep long lists cheap:
 
 * position: sizes and positions bound what two sets can share, so entries beyond are skipped;
-* similarity: neighbours in a list are compared first. Sets found to be similar share their
-  answer, the group, so that afterwards only entries of different groups are compared.
+* similarity: a few neighbours in each list are compared first. Sets found to be similar share
+  their answer, the group, so that afterwards only entries of different groups are compared.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from airq.llm.components import connected_components
 from airq.llm.texts import map_rows, text_bytes, written
-from airq.llm.words import shingle_sets
+from airq.llm.words import mixed, shingle_sets
 
 COUNTERS_LOG2 = 28
 SEGMENTS_LOG2 = 6
 CLASSES_LOG2 = 20
 BINS = 64
-NEIGHBOURS = 8  # entries that follow in a list and are compared before groups are known
+ROUNDS = [3, 12]  # how many neighbours in a list are compared, before all that is left of it
 ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("label", "<i8"), ("size", "<i4"), ("at", "<i4"), ("bins", "u1", BINS)])
 
 
@@ -141,27 +141,30 @@ def _dealt(buckets: int):
 
 
 def _possible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sizes, positions and bin counts of two entries of a list allow the similarity."""
+    """Whether sizes, positions and bin counts of two entries of a list allow the similarity. A pair
+    need only pass in the list of the rarest shingle that both sets hold: they share none before it."""
     sizes = a["size"].astype(np.int64) + b["size"]
-    shared = np.minimum(a["size"] - a["at"], b["size"] - b["at"]) + np.minimum(a["at"], b["at"])
+    shared = np.minimum(a["size"] - a["at"], b["size"] - b["at"])
     possible = shared * (100 + percent) >= percent * sizes
     apart = np.abs(a["bins"][possible].astype(np.int16) - b["bins"][possible]).sum(axis=1)
     possible[possible] = apart * (100 + percent) <= (100 - percent) * sizes[possible]
     return possible
 
 
-def _candidates(percent: int, settled: bool, chunk: int = 200_000):
-    """Pairs to compare: neighbours in each list at first; once groups are known (``settled``), all
-    entries of different groups."""
+def _candidates(percent: int, neighbours: int | None, chunk: int = 200_000):
+    """Pairs of entries to compare that aren't known to be of one group: so many ``neighbours`` in
+    each list, or all."""
 
     def pairs(entries: np.ndarray):
-        first = entries["label"] if settled else entries["size"]
-        entries = entries[np.lexsort((entries["node"], entries["size"], first, entries["shingle"]))]
+        # Neighbours differ from list to list, so that few comparisons connect a large group.
+        first = entries["label"] if neighbours is None else mixed(entries["node"].astype("<u8") ^ entries["shingle"])
+        entries = entries[np.lexsort((entries["node"], first, entries["shingle"]))]
         n = len(entries)
         shingle = entries["shingle"]
-        if not settled:
-            for apart in range(1, NEIGHBOURS + 1):
-                left = np.flatnonzero(shingle[apart:] == shingle[:-apart])
+        if neighbours is not None:
+            label = entries["label"]
+            for apart in range(1, neighbours + 1):
+                left = np.flatnonzero((shingle[apart:] == shingle[:-apart]) & (label[apart:] != label[:-apart]))
                 for at in range(0, len(left), chunk):
                     yield entries[left[at : at + chunk]], entries[left[at : at + chunk] + apart]
             return
@@ -237,6 +240,7 @@ def similar_groups(
         map_rows(rows, _sketches(frequencies, words, percent), "doc_id long, size int, digest binary, alone int, rarest binary, bins binary"),
         "jaccard-sketches",
     )
+    frequencies.destroy()
     sets = written(
         sketches.where("size > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "alone", "rarest", "bins")))
@@ -246,11 +250,11 @@ def similar_groups(
     entries = sets.agg(F.coalesce(F.sum(F.length("rarest") / 8), F.lit(0))).first()[0]
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(entries // 2_000_000) + 1)
 
-    def links(labels: DataFrame | None) -> DataFrame:
+    def links(labels: DataFrame | None, neighbours: int | None) -> DataFrame:
         label: Column = F.col("node") if labels is None else F.coalesce("label", "node")
         listed = (sets if labels is None else sets.join(labels, "node", "left")).select("node", label.alias("label"), "size", "alone", "rarest", "bins")
         index = map_rows(listed, _dealt(buckets), "bucket int, entries binary").repartitionById(buckets, "bucket")
-        near = map_rows(index, _candidates(percent, labels is not None), "a long, b long").distinct()
+        near = map_rows(index, _candidates(percent, neighbours), "a long, b long").distinct()
         near = written(near, "jaccard-pairs")
         used = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         used = written(sets.join(used, "node").select("node", "doc_id", "digest"), "jaccard-used")
@@ -269,9 +273,10 @@ def similar_groups(
         )
         return written(map_rows(both.select("a", "b", "set_a", "set_b"), _similar(percent), "a long, b long"), "jaccard-links")
 
-    first = links(None)
-    groups = connected_components(first)
-    groups = connected_components(first.union(links(groups)))
+    found = links(None, ROUNDS[0])
+    for neighbours in [*ROUNDS[1:], None]:
+        found = found.union(links(connected_components(found), neighbours))
+    groups = connected_components(found)
     labelled = sets.join(groups, "node", "left").select("digest", "doc_id", F.coalesce("label", "node").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(smallest, "label").select("digest", "component_id")

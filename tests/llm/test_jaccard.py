@@ -52,6 +52,27 @@ def test_groups_match_brute_force(make_docs, prose):
         assert len(rows) == len(texts)
 
 
+def test_one_template_makes_few_pairs(spark, prose, monkeypatch):
+    """2,000 texts that share 90 % of their words, but are too different to be linked."""
+    from airq.llm import jaccard
+
+    compared, map_rows = [], jaccard.map_rows
+
+    def counted(df, rows, schema):
+        out = map_rows(df, rows, schema)
+        if "_candidates" in rows.__qualname__:
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "map_rows", counted)
+    template = prose(270, 1)
+    texts = [(i, f"{prose(30, i + 10)} {template}") for i in range(2000)]
+    texts += [(5000, texts[7][1] + " end")]
+    rows = similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), 90, 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i for i in range(2000)} | {5000: 7}
+    assert sum(compared) < 20_000  # not two million
+
+
 def test_odd_rows(odd_docs):
     rows = similar_groups(odd_docs).collect()
     assert len(rows) == 10
