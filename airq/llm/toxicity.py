@@ -107,14 +107,14 @@ def _feature_counts(batches):
     yield {"feature": list(both), "clean": [counts[0][f] for f in both], "toxic": [counts[1][f] for f in both]}
 
 
-def _known_features(vocabulary: frozenset[str]):
+def _known_features(index: dict[str, int]):
+    """The numbers of the features that each text has, packed, so that few bytes leave the tasks."""
+
     def known(batches):
-        by_word = Remembered(lambda word: tuple(f for f in word_features(word) if f in vocabulary))
+        by_word = Remembered(lambda word: tuple(index[f] for f in word_features(word) if f in index))
         for batch in batches:
-            yield {
-                "features": [sorted(set().union(*map(by_word.__getitem__, _words(t.as_py())))) for t in batch.column(0)],
-                "toxic": batch.column(1),
-            }
+            found = (sorted(set().union(*map(by_word.__getitem__, _words(t.as_py())))) for t in batch.column(0))
+            yield {"features": [np.array(f, "<u4").tobytes() for f in found], "toxic": batch.column(1)}
 
     return known
 
@@ -147,12 +147,13 @@ def fit_toxicity(
         .select("feature", (clean_share * 20 < toxic_share).alias("telling")).collect()
     )
     index = {row["feature"]: i for i, row in enumerate(vocabulary)}
-    telling = {row["feature"] for row in vocabulary if row["telling"]}
-    found = map_rows(labelled, _known_features(frozenset(index)), "features array<string>, toxic int").collect()
-    marks = [len(telling.intersection(row["features"])) for row in found]
+    telling = np.array([row["telling"] for row in vocabulary], dtype=bool)
+    found = map_rows(labelled, _known_features(index), "features binary, toxic int").collect()
+    texts = [np.frombuffer(row["features"], "<u4") for row in found]
+    marks = [int(telling[features].sum()) for features in texts]
     grades = np.array([row["toxic"] * (1 + (n >= 3) + (n >= 8)) for row, n in zip(found, marks)], dtype=int)
-    rows = np.repeat(np.arange(len(found)), [len(row["features"]) for row in found])
-    columns = np.array([index[f] for row in found for f in row["features"]], dtype=int)
+    rows = np.repeat(np.arange(len(found)), [len(features) for features in texts])
+    columns = np.concatenate([*texts, np.zeros(0, "<u4")]).astype(int)
     weights, thresholds = fit_ordinal(rows, columns, grades, len(index))
     return OrdinalModel({f: float(weights[i]) for f, i in index.items()}, thresholds)
 
