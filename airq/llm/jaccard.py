@@ -15,6 +15,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airq.llm.components import connected_components
 from airq.llm.texts import map_rows, text_bytes, written
@@ -231,13 +232,16 @@ def similar_groups(
     both are common to both; component_id is the smallest key reachable by links. Texts without
     words (NULL, empty) have no shingles and no links. Repeated rows and other texts with the same
     shingles share a group and enter the index once, so large groups of copies cost nothing there.
-    A group in which no row has a key has no component_id.
+    A group in which no row has a key has no component_id. The key is a whole number or a struct,
+    which compares field by field.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
+    several = isinstance(docs.schema[key].dataType, StructType)
+    rows = docs.select((F.col(key) if several else F.col(key).cast("long")).alias("doc_id"), text_bytes(text).alias("text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     frequencies = spark.sparkContext.broadcast(_frequencies(rows, words))
     sketches = written(
-        map_rows(rows, _sketches(frequencies, words, percent), "doc_id long, size int, digest binary, alone int, rarest binary, bins binary"),
+        map_rows(rows, _sketches(frequencies, words, percent), f"doc_id {id_type}, size int, digest binary, alone int, rarest binary, bins binary"),
         "jaccard-sketches",
     )
     frequencies.destroy()

@@ -20,7 +20,7 @@ from airq.llm.texts import Remembered, map_rows
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
-TOXIC = 0.3  # expected grade from which a text counts as toxic: a single telling word is enough
+TOXIC = 0.2  # expected grade from which a text counts as toxic; missing one costs more than losing a clean text
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -102,7 +102,7 @@ def _feature_counts(batches):
     by_word = Remembered(word_features)
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1)):
-            counts[toxic.as_py()].update(set().union(*map(by_word.__getitem__, _words(text.as_py()))))
+            counts[min(toxic.as_py(), 1)].update(set().union(*map(by_word.__getitem__, _words(text.as_py()))))
     both = counts[0] | counts[1]
     yield {"feature": list(both), "clean": [counts[0][f] for f in both], "toxic": [counts[1][f] for f in both]}
 
@@ -121,22 +121,23 @@ def _known_features(index: dict[str, int]):
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-    sample: int = 20_000, features: int = 3_000,
+    sample: int = 20_000, features: int = 500,
 ) -> OrdinalModel:
     """Fit the model on at most ``sample`` labelled documents and ``features`` features.
 
-    Labels say only whether a text is toxic. Its grade is 1 for toxic, one more from three and one
-    more from eight telling features on, a feature being telling if it is found almost only in
-    toxic texts. Rows without key or label are left out; without any labels every text scores near 0.
+    Labels are grades, 0 for clean. The model has a threshold for each grade above that the labels
+    hold: with labels of 0 and 1 only one, and the expected grade is the chance that a text is toxic.
+    Of several labels of a key the highest counts. Rows without key or with no or a negative label
+    are left out; without any labels every text scores near 0.
     """
     chosen = (
         labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
-        .where("key IS NOT NULL AND toxic IN (0, 1)").groupBy("key").agg(F.max("toxic").alias("toxic"))
+        .where("key IS NOT NULL AND toxic >= 0").groupBy("key").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("key"), "key").limit(sample)
     )
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     labelled = labelled.select("text", "toxic")
-    size = labelled.groupBy().agg(F.count("*").alias("rows"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    size = labelled.groupBy().agg(F.count("*").alias("rows"), F.count_if(F.col("toxic") > 0).alias("toxic")).first()
     clean_share = F.col("clean") / max(1, size["rows"] - size["toxic"])
     toxic_share = F.col("toxic") / max(1, size["toxic"])
     vocabulary = (
@@ -144,14 +145,12 @@ def fit_toxicity(
         .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("clean") + F.col("toxic") >= 4)
         .orderBy(F.abs(F.sqrt(toxic_share) - F.sqrt(clean_share)).desc(), "feature").limit(features)
-        .select("feature", (clean_share * 20 < toxic_share).alias("telling")).collect()
+        .select("feature").collect()
     )
     index = {row["feature"]: i for i, row in enumerate(vocabulary)}
-    telling = np.array([row["telling"] for row in vocabulary], dtype=bool)
     found = map_rows(labelled, _known_features(index), "features binary, toxic int").collect()
     texts = [np.frombuffer(row["features"], "<u4") for row in found]
-    marks = [int(telling[features].sum()) for features in texts]
-    grades = np.array([row["toxic"] * (1 + (n >= 3) + (n >= 8)) for row, n in zip(found, marks)], dtype=int)
+    grades = np.array([row["toxic"] for row in found], dtype=int)
     rows = np.repeat(np.arange(len(found)), [len(features) for features in texts])
     columns = np.concatenate([*texts, np.zeros(0, "<u4")]).astype(int)
     weights, thresholds = fit_ordinal(rows, columns, grades, len(index))

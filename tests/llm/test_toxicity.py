@@ -15,6 +15,16 @@ def test_thresholds_rise_and_share_weights():
     assert weights[2] > weights[1] > weights[0]
 
 
+def test_labels_with_several_grades(spark, make_docs, prose):
+    """Made-up words of rising strength; the model learns a threshold for each grade."""
+    words = ["", " grob", " grob snarf", " grob snarf vexnik"]
+    docs = make_docs([prose(20, i) + words[i % 4] for i in range(120)])
+    labels = spark.createDataFrame([(i, i % 4) for i in range(100)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    graded = {r["doc_id"]: r["severity"] for r in grade_toxicity(docs, model).where("doc_id >= 100").collect()}
+    assert len(model.thresholds) == 3 and all(abs(severity - i % 4) < 0.5 for i, severity in graded.items())
+
+
 def test_held_out_accuracy(spark, data_root):
     """Fitted on two thirds of the labels, the grades part toxic from clean texts of the rest."""
     data = f"{data_root}/sf0.1"
@@ -23,7 +33,7 @@ def test_held_out_accuracy(spark, data_root):
     rest = grade_toxicity(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).select("toxic", "severity").collect()
     toxic = [r["severity"] >= TOXIC for r in rest if r["toxic"]]
     clean = [r["severity"] >= TOXIC for r in rest if not r["toxic"]]
-    assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.01, (np.mean(toxic), np.mean(clean))
+    assert np.mean(toxic) > 0.92 and np.mean(clean) < 0.0075, (np.mean(toxic), np.mean(clean))
 
 
 def test_odd_rows(spark, odd_docs):
