@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airq.operators import daily, quality, reports
+from airq.operators import daily, quality, reports, robustness
 from airq.sources import views
 from airq.sources.tables import Tables, table_path
 
@@ -185,3 +185,9 @@ def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that stay well above or below their city's monthly mean for months."""
     t = Tables(spark, data_dir)
     return quality.station_drift(t.measurements, t.locations, _monthly(spark, data_dir))
+
+
+def ranking_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the city ranking hangs on single stations: severity and position with and without each."""
+    t = Tables(spark, data_dir)
+    return robustness.ranking_robustness(t.measurements, t.locations, t.pollutant_thresholds)
