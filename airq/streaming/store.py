@@ -44,8 +44,8 @@ def readings(store: Store) -> DataFrame:
 
 def months(rows: DataFrame) -> DataFrame:
     """Readings, sum of values and data files of each month."""
-    return rows.groupBy("month").agg(
+    return rows.withColumn("file", F.input_file_name()).groupBy("month").agg(
         F.count("*").alias("readings"),
         F.sum("value").cast("decimal(20,3)").alias("value_sum"),
-        F.count_distinct("_metadata.file_path").cast("int").alias("files"),
+        F.count_distinct("file").cast("int").alias("files"),
     )

@@ -16,3 +16,18 @@ def test_folder_tables_give_the_same_results(spark, small_dir, tmp_path):
         read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}")
     for job in (analytics.ranked_cities, ingest.daily_readings_ingest, streams.streaming_city_daily_avg):
         assert _sorted(job(spark, folder)) == _sorted(job(spark, small_dir)), job.__name__
+
+
+def _check_layout(job, spark, data_dir, folder, *names):
+    """The same rows from tables that are folders named like single files, and none from empty ones."""
+    for name in names:
+        table = read_table(spark, data_dir, name)
+        table.repartition(3).write.parquet(f"{folder}/full/{name}.parquet")
+        table.limit(0).write.parquet(f"{folder}/empty/{name}.parquet")
+    expected = _sorted(job(spark, data_dir))
+    assert expected and _sorted(job(spark, f"{folder}/full")) == expected
+    assert _sorted(job(spark, f"{folder}/empty")) == []
+
+
+def test_readings_store_from_a_folder_named_like_a_file(spark, small_dir, tmp_path):
+    _check_layout(streams.readings_store, spark, small_dir, tmp_path, "measurements")
