@@ -31,3 +31,11 @@ def _check_layout(job, spark, data_dir, folder, *names):
 
 def test_readings_store_from_a_folder_named_like_a_file(spark, small_dir, tmp_path):
     _check_layout(streams.readings_store, spark, small_dir, tmp_path, "measurements")
+
+
+def test_incremental_ingest_from_folders_named_like_files(spark, small_dir, tmp_path):
+    _check_layout(streams.incremental_ingest_stream, spark, small_dir, tmp_path, "station_catalog", "api_responses")
+
+
+def test_breach_alerts_from_folders_named_like_files(spark, small_dir, tmp_path):
+    _check_layout(streams.streaming_breach_alerts, spark, small_dir, tmp_path, "measurements", "locations", "pollutant_thresholds")
