@@ -39,3 +39,7 @@ def test_incremental_ingest_from_folders_named_like_files(spark, small_dir, tmp_
 
 def test_breach_alerts_from_folders_named_like_files(spark, small_dir, tmp_path):
     _check_layout(streams.streaming_breach_alerts, spark, small_dir, tmp_path, "measurements", "locations", "pollutant_thresholds")
+
+
+def test_streamed_daily_averages_from_folders_named_like_files(spark, small_dir, tmp_path):
+    _check_layout(streams.streaming_city_daily_avg, spark, small_dir, tmp_path, "measurements", "locations")
