@@ -2,7 +2,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from airq.functions.decimals import rounded_whole
 from airq.operators.robustness import ranking_robustness
+from airq.sources.tables import Tables
 
 
 def test_days_and_cities_that_hang_on_one_station(spark):
@@ -18,3 +22,15 @@ def test_days_and_cities_that_hang_on_one_station(spark):
         1: (Decimal("6.50"), 1, Decimal("4.00"), 1), 2: (Decimal("6.50"), 1, Decimal("6.00"), 1),
         3: (Decimal("4.00"), 2, None, None),
     }
+
+
+def test_readings_are_compared_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    rows = ranking_robustness(t.measurements, t.locations, t.pollutant_thresholds)
+    assert not set(rows.inputFiles()) & set(t.measurements.inputFiles())  # what follows reads a row for each station
+
+
+def test_whole_quotients_round_half_away_from_zero(spark):
+    pairs = [(5, 10), (-5, 10), (4, 10), (15, -10), (-15, -10), (7, 0), (None, 3), (0, 3)]
+    rows = spark.createDataFrame(pairs, "n long, d long").select(rounded_whole(F.col("n"), F.col("d"))).collect()
+    assert [r[0] for r in rows] == [1, -1, 0, -2, 2, None, None, 0]
