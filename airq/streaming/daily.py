@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from airq.functions.decimals import rounded_mean
 from airq.functions.severity import month_label
 from airq.operators.daily import classify_daily, sanity_cap, station_day_totals
+from airq.sources import places
 from airq.sources.store import Store
 from airq.sources.tables import SCHEMAS
 
@@ -128,6 +129,13 @@ def start_breach_alerts(spark: SparkSession, source: str, locations: DataFrame,
     return _start(spark, source, publish, checkpoint, available_now, max_files_per_trigger, name_filter)
 
 
+def _published(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The table at ``output``; it has no rows as long as no file has arrived."""
+    if not places.exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
+
+
 def read_city_daily_avg(spark: SparkSession, output: str) -> DataFrame:
     """The published city daily averages."""
     return spark.read.schema(DAILY_SCHEMA).parquet(output).select(*DAILY_COLUMNS)
@@ -142,4 +150,4 @@ def breach_alerts(classified: DataFrame) -> DataFrame:
 
 def read_breach_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The current breach alerts of a published classified table."""
-    return breach_alerts(spark.read.schema(CLASSIFIED_SCHEMA).parquet(output))
+    return breach_alerts(_published(spark, output, CLASSIFIED_SCHEMA))

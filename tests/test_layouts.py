@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from airq.plans import analytics, ingest, streams
 from airq.sources.tables import SCHEMAS, read_table
 
@@ -43,3 +46,17 @@ def test_breach_alerts_from_folders_named_like_files(spark, small_dir, tmp_path)
 
 def test_streamed_daily_averages_from_folders_named_like_files(spark, small_dir, tmp_path):
     _check_layout(streams.streaming_city_daily_avg, spark, small_dir, tmp_path, "measurements", "locations")
+
+
+def _check_no_files(job, spark, data_dir, folder):
+    """No rows while the folder of readings is still without files, and an error if there is no such folder."""
+    for name in ("locations", "pollutant_thresholds"):
+        read_table(spark, data_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(AnalysisException, match="measurements"):
+        job(spark, str(folder))
+    (folder / "measurements.parquet").mkdir()
+    assert _sorted(job(spark, str(folder))) == []
+
+
+def test_breach_alerts_before_any_file(spark, small_dir, tmp_path):
+    _check_no_files(streams.streaming_breach_alerts, spark, small_dir, tmp_path)
