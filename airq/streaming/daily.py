@@ -138,7 +138,7 @@ def _published(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def read_city_daily_avg(spark: SparkSession, output: str) -> DataFrame:
     """The published city daily averages."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(output).select(*DAILY_COLUMNS)
+    return _published(spark, output, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
 def breach_alerts(classified: DataFrame) -> DataFrame:

@@ -60,3 +60,7 @@ def _check_no_files(job, spark, data_dir, folder):
 
 def test_breach_alerts_before_any_file(spark, small_dir, tmp_path):
     _check_no_files(streams.streaming_breach_alerts, spark, small_dir, tmp_path)
+
+
+def test_streamed_daily_averages_before_any_file(spark, small_dir, tmp_path):
+    _check_no_files(streams.streaming_city_daily_avg, spark, small_dir, tmp_path)
