@@ -10,13 +10,11 @@ Small sources share a queue, in which each is spread from end to end.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.llm.texts import Remembered, map_rows, written
@@ -193,10 +191,6 @@ def pack_sequences(
     )
 
 
-def _crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(i.as_py()) for i in ids], type=pa.int64())
-
-
-def ids_crc32(column: str = "ids"):
+def ids_crc32(column: str = "ids") -> Column:
     """CRC-32 of the ids of a piece as stored."""
-    return F.arrow_udf(_crc32, "long")(F.col(column))
+    return F.crc32(F.col(column))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from airq.sources.workspace import new_run_dir
 
+PART_BYTES = 2 << 20  # how much of a record batch is worked on at a time
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables (documents, pages, benchmark, labels) below ``data_dir``."""
@@ -30,12 +32,21 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PART_BYTES``; a longer row is a batch of its own. What is
+    made of a batch is held in memory several times over, by the worker and by its executor."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
-    """Apply ``rows`` (record batches to column dictionaries) to every partition."""
+    """Apply ``rows`` (record batches to column dictionaries) to every partition, a small batch at a time."""
     arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in df.sparkSession.createDataFrame([], schema).schema])
 
     def batches(source):
-        for columns in rows(source):
+        for columns in rows(_in_parts(source)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow
             )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -36,9 +37,13 @@ class Encoder:
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        parts = {"mergeable_ranks": ranks, "special_tokens": SPECIAL}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, **parts)
-        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", **parts)
+        self.parts = {"mergeable_ranks": ranks, "special_tokens": SPECIAL}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, **self.parts)
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """For long white space only, which few corpora have; it takes as much memory again."""
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", **self.parts)
 
     def __call__(self, text: str | None) -> bytes:
         text, ids, start = text or "", [], 0

@@ -86,3 +86,10 @@ def test_odd_rows(odd_docs, encode):
     text = odd_docs.where("doc_id = 5").first()["text"]
     assert sizes[5] == 2 * len(encode(text))
     assert pack_sequences(odd_docs.limit(0)).count() == 0
+
+
+def test_checksums_need_no_second_python_worker(spark):
+    rows = spark.createDataFrame([(b"",), (b"123456789",), (None,)], "ids binary")
+    found = rows.select(ids_crc32())
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert [r[0] for r in found.collect()] == [0, 0xCBF43926, None]
