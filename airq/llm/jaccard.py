@@ -49,7 +49,8 @@ def _frequencies(docs: DataFrame, words: int, flush: int = 4_000_000) -> Frequen
     width_log2 = COUNTERS_LOG2 - SEGMENTS_LOG2
 
     def packed(held: list[np.ndarray]) -> dict:
-        places = np.sort((np.concatenate(held) >> np.uint64(64 - COUNTERS_LOG2)).astype("<u4"))
+        places = np.concatenate(held)
+        places.sort()
         ends = np.searchsorted(places, np.arange(1, 2**SEGMENTS_LOG2) << width_log2)
         parts = [np.diff(p & (2**width_log2 - 1), prepend=p[:0].dtype.type(0)) for p in np.split(places, ends)]
         return {
@@ -61,7 +62,7 @@ def _frequencies(docs: DataFrame, words: int, flush: int = 4_000_000) -> Frequen
         held, size = [], 0
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), words):
-                held.append(shingles)
+                held.append((shingles >> np.uint64(64 - COUNTERS_LOG2)).astype("<u4"))
                 size += len(shingles)
                 if size >= flush:
                     yield packed(held)
@@ -152,9 +153,9 @@ def _possible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return possible
 
 
-def _candidates(percent: int, neighbours: int | None, chunk: int = 200_000):
+def _candidates(percent: int, neighbours: int | None, chunk: int = 50_000):
     """Pairs of entries to compare that aren't known to be of one group: so many ``neighbours`` in
-    each list, or all."""
+    each list, or all. Memory is taken for ``chunk`` pairs at a time."""
 
     def pairs(entries: np.ndarray):
         # Neighbours differ from list to list, so that few comparisons connect a large group.
