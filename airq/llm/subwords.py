@@ -1,9 +1,8 @@
 """Token ids of texts for a vocabulary whose words are parted before they are encoded.
 
-Two neighbouring bytes that stand together in no token of the vocabulary can never be merged, so
-the text is certainly cut between them. Spaces and line breaks are such cuts everywhere; others lie inside words.
-The fragments between cuts are encoded on their own, each once per task while it is remembered,
-and their ids put together are those of the whole text, however long it is.
+A text is first written as its words with spaces between them. The vocabulary's mark of a word's end
+is read as the space after the word, so the ids of all words of a text come from one call, whether or
+not the same words were seen before.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,51 +25,63 @@ from airq.llm.texts import Remembered
 VOCABULARY = "word_bpe_49k.json"
 LONG = 200  # characters; longer fragments seldom come again and are not remembered
 
+# Stretches of Latin letters and common signs, which normalization only lower-cases, each on its own;
+# then fragments, up to the next space, that hold anything else.
+STRETCHES = re.compile("([ -~\xa1-\u024f\u2010-\u2027]*(?: |\\Z))|([^ ]+)")
+
+# Vocabularies write bytes as characters: printable ones as themselves, the others from U+0100 on.
+PRINTABLE = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+BYTES = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+SPACE = "\u0120"
+
 
 def inner_pairs(vocabulary, suffix: str) -> set[str]:
     """All pairs of neighbouring bytes inside the tokens, without the mark of a word's end."""
     return {a + b for token in vocabulary for a, b in zip(token.removesuffix(suffix), token.removesuffix(suffix)[1:])}
 
 
+def spaced_token(token: str, suffix: str) -> bytes:
+    """The bytes of a token, with a space for the mark of a word's end if there is one."""
+    end = b" " if suffix and token.endswith(suffix) else b""
+    return bytes([BYTES[c] for c in token.removesuffix(suffix)]) + end
+
+
 class Subwords:
-    """Encodes texts as the tokenizer of a definition does, and joins tokens again."""
+    """Encodes texts as the tokenizer of a definition does, and joins tokens again. The ids must be in
+    the order of the merges, and each token what the merges make of its own text, as training leaves them."""
 
     def __init__(self, definition: str):
-        self.whole = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        suffix = parts["model"]["end_of_word_suffix"] or ""
-        parts["model"]["end_of_word_suffix"] = None
-        self.ending, self.inner = self.whole.model, Tokenizer.from_str(json.dumps(parts)).model
-        self.pairs = inner_pairs(parts["model"]["vocab"], suffix)
-        self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.marks = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
-        self.names = {i: name for name, i in self.whole.get_vocab().items()}
-        self.words = Remembered(self._word)
+        self.names = {i: name for name, i in (vocabulary | self.special).items()}
+
+        if any(SPACE in pair for pair in inner_pairs(vocabulary, suffix)):
+            raise ValueError("The vocabulary has tokens that reach across spaces")
+        ranks = {spaced_token(t, suffix): i for t, i in vocabulary.items() if t not in self.special}
+        word = "[^ ]+ " if suffix else "[^ ]+"
+        self.encoding = tiktoken.Encoding("subwords", pat_str=word, mergeable_ranks=ranks, special_tokens=self.special)
+
+        split = parts["pre_tokenizer"]["pretokenizers"][0]
+        # The words that are no runs of letters; those are what is left between them.
+        self.signs = regex.compile(rf"(?=[^\s\p{{L}}])(?:{split['pattern']['Regex']})")
+        parts["model"] |= {"vocab": {}, "merges": []}
+        self.parting = Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": split, "added_tokens": []}))
         self.fragments = Remembered(self._fragment)
 
-    def _word(self, word: str) -> bytes:
-        """Ids of one word, given as one character for each byte."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.pairs]
-        ids, start = [], 0
-        for cut in cuts:
-            ids += [token.id for token in self.inner.tokenize(word[start:cut])]
-            start = cut
-        ids += [token.id for token in self.ending.tokenize(word[start:])]
-        return np.array(ids, "<u4").tobytes()
-
-    def _fragment(self, fragment: str) -> bytes:
-        """Ids of a stretch of text without spaces or line breaks."""
-        if not fragment:
-            return b""
-        if fragment.isascii() and fragment.isprintable():  # its bytes are its characters
-            words = self.parts.findall(fragment.lower())
-        else:
-            words = [w for w, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(fragment))]
-        return b"".join([self.words[w] if len(w) <= LONG else self._word(w) for w in words])
+    def _fragment(self, fragment: str) -> str:
+        """The words of a stretch of any text, with spaces around them."""
+        words = self.parting.pre_tokenizer.pre_tokenize_str(self.parting.normalizer.normalize_str(fragment))
+        return "".join([f" {word} " for word, _ in words])
+
+    def _other(self, fragment: str) -> str:
+        return self.fragments[fragment] if len(fragment) <= LONG else self._fragment(fragment)
 
     def _plain(self, text: str) -> bytes:
-        return b"".join([self.fragments[f] if len(f) <= LONG else self._fragment(f) for f in text.replace("\n", " ").split(" ")])
+        stretches = STRETCHES.findall(text.replace("\n", " ").replace("\r", " ").replace("\t", " "))
+        words = "".join([self._other(other) if other else self.signs.sub(r" \g<0> ", latin.lower()) for latin, other in stretches])
+        return self.encoding.encode_to_numpy(words + " ", disallowed_special=()).astype("<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; a NULL text has none."""

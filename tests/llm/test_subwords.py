@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import json
 import os
+import random
+import time
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -50,6 +54,47 @@ def test_long_runs(library, subwords, text):
     assert subwords.encode(text) == expected(library, text)[0]
 
 
+def seconds(function, texts):
+    times = []
+    for text in texts:
+        start = time.process_time()
+        function(text)
+        times.append(time.process_time() - start)
+    return min(times)
+
+
+def test_words_not_seen_before_are_fast(library, subwords):
+    pick = random.Random(1)
+    texts = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30_000)) for _ in range(4)]
+    assert 3 * seconds(subwords.encode, texts) < seconds(lambda text: library.encode(text, add_special_tokens=False), texts)
+
+
+def test_every_character_of_latin_texts(library, subwords):
+    characters = map(chr, chain(range(0x250), range(0x2000, 0x2030)))
+    text = " ".join(f"a{c}B{c}{c} .{c}'s{c}" for c in characters)
+    assert subwords.encode(text) == expected(library, text)[0]
+
+
+def test_each_token_is_made_by_its_merges(subwords):
+    with open(path(), encoding="utf-8") as file:
+        definition = json.load(file)
+    ended = Tokenizer.from_str(json.dumps(definition)).model
+    definition["model"]["end_of_word_suffix"] = None
+    inner = Tokenizer.from_str(json.dumps(definition)).model
+    for token, i in definition["model"]["vocab"].items():
+        if token not in subwords.special:
+            made = ended.tokenize(token.removesuffix("</w>")) if token.endswith("</w>") else inner.tokenize(token)
+            assert [t.id for t in made] == [i]
+
+
+def test_tokens_across_spaces_are_an_error():
+    with open(path(), encoding="utf-8") as file:
+        definition = json.load(file)
+    definition["model"]["vocab"]["a\u0120b"] = 50_000
+    with pytest.raises(ValueError, match="across spaces"):
+        Subwords(json.dumps(definition))
+
+
 def test_whole_tables(library, odd_docs):
     docs = odd_docs.withColumn("ids", odd_docs["n_chars"])  # replaced
     rows = decode_words(encode_words(docs)).collect()
